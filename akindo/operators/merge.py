@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from akindo.functions.keyed import same_values, sized, upsert
+from akindo.operators.quality import VALIDATED_BATCH_CTE
 from akindo.schema import ORDER_COLUMNS
 
 INSERT = "insert"
@@ -40,3 +41,23 @@ def merge_change_set(staging: DataFrame, batch: DataFrame, batch_rows: int | Non
         .otherwise(F.lit(UPDATE))
     )
     return joined.select(F.col("b.order_id").alias("order_id"), action.alias("action"))
+
+
+# Reference SQL (DuckDB): the validated batch of the default delivery day
+# merged into, and compared with, ``staging_orders``.
+
+UPSERT_ORDERS_SQL = VALIDATED_BATCH_CTE + """
+SELECT * FROM staging_orders s WHERE NOT EXISTS (SELECT 1 FROM validated v WHERE v.order_id = s.order_id)
+UNION ALL SELECT * FROM validated
+"""
+
+MERGE_CHANGE_SET_SQL = VALIDATED_BATCH_CTE + """
+SELECT v.order_id,
+  CASE WHEN s.order_id IS NULL THEN 'insert'
+       WHEN v.customer_id IS NOT DISTINCT FROM s.customer_id AND v.customer_name IS NOT DISTINCT FROM s.customer_name
+        AND v.product_id IS NOT DISTINCT FROM s.product_id AND v.product_name IS NOT DISTINCT FROM s.product_name
+        AND v.quantity IS NOT DISTINCT FROM s.quantity AND v.unit_price IS NOT DISTINCT FROM s.unit_price
+        AND v.order_date IS NOT DISTINCT FROM s.order_date AND v.status IS NOT DISTINCT FROM s.status
+       THEN 'unchanged' ELSE 'update' END AS action
+FROM validated v LEFT JOIN staging_orders s ON v.order_id = s.order_id
+"""

@@ -290,3 +290,167 @@ __all__ = [
     "typed_from_checked",
     "valid_rows",
 ]
+
+
+# Reference SQL (DuckDB) for the row and batch rules, over the raw feed table
+# ``order_feed`` and the warehouse tables; the tests compare the DataFrame
+# versions with it. ``CHECKED_FEED_CTE`` types each line and names its first
+# failing rule; receive times are shown in UTC.
+
+CHECKED_FEED_CTE = r"""
+WITH typed AS (
+  SELECT order_id, customer_id, customer_name, product_id, product_name,
+    CASE WHEN regexp_full_match(quantity, '-?[0-9]+(\.0+)?')
+         THEN TRY_CAST(regexp_extract(quantity, '^(-?[0-9]+)', 1) AS INTEGER) END AS quantity,
+    CASE WHEN regexp_full_match(unit_price, '-?[0-9]+(\.0+)?')
+         THEN TRY_CAST(regexp_extract(unit_price, '^(-?[0-9]+)', 1) AS INTEGER) END AS unit_price,
+    CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(order_date AS DATE) END AS order_date,
+    status, file_name, timezone('UTC', received_at) AS received_at,
+    CAST(timezone('UTC', received_at) AS DATE) AS receive_day,
+    quantity AS quantity_text, unit_price AS unit_price_text, order_date AS order_date_text
+  FROM order_feed
+), checked AS (
+  SELECT *, CASE
+    WHEN order_id IS NULL THEN 'order_id:not_null'
+    WHEN customer_id IS NULL THEN 'customer_id:not_null'
+    WHEN customer_name IS NULL THEN 'customer_name:not_null'
+    WHEN product_id IS NULL THEN 'product_id:not_null'
+    WHEN product_id NOT IN ('P001', 'P002', 'P003', 'P004', 'P005') THEN 'product_id:in_set'
+    WHEN product_name IS NULL THEN 'product_name:not_null'
+    WHEN quantity_text IS NULL THEN 'quantity:not_null'
+    WHEN quantity IS NULL THEN 'quantity:type'
+    WHEN quantity <= 0 THEN 'quantity:positive'
+    WHEN unit_price_text IS NULL THEN 'unit_price:not_null'
+    WHEN unit_price IS NULL THEN 'unit_price:type'
+    WHEN unit_price <= 0 THEN 'unit_price:positive'
+    WHEN order_date_text IS NULL THEN 'order_date:not_null'
+    WHEN order_date IS NULL THEN 'order_date:type'
+    WHEN status IS NULL THEN 'status:not_null'
+    WHEN status NOT IN ('completed', 'pending', 'cancelled') THEN 'status:in_set'
+  END AS failure
+  FROM typed
+), valid AS (
+  SELECT order_id, customer_id, customer_name, product_id, product_name, quantity, unit_price,
+         order_date, status, file_name, received_at, receive_day
+  FROM checked WHERE failure IS NULL
+)
+"""
+
+VALID_ROWS_SQL = CHECKED_FEED_CTE + """
+SELECT order_id, customer_id, customer_name, product_id, product_name, quantity, unit_price,
+       order_date, status, file_name, received_at
+FROM valid
+"""
+
+REJECTED_ROWS_SQL = CHECKED_FEED_CTE + """
+SELECT order_id, file_name, received_at,
+       split_part(failure, ':', 1) AS failed_column, split_part(failure, ':', 2) AS "check"
+FROM checked WHERE failure IS NOT NULL
+"""
+
+CHECK_ROW_TYPES_SQL = CHECKED_FEED_CTE + """
+SELECT order_id, file_name, received_at,
+  order_id IS NOT NULL AS order_id_ok, customer_id IS NOT NULL AS customer_id_ok,
+  customer_name IS NOT NULL AS customer_name_ok, product_id IS NOT NULL AS product_id_ok,
+  product_name IS NOT NULL AS product_name_ok, quantity IS NOT NULL AS quantity_ok,
+  unit_price IS NOT NULL AS unit_price_ok, order_date IS NOT NULL AS order_date_ok,
+  status IS NOT NULL AS status_ok
+FROM typed
+"""
+
+CHECK_POSITIVE_SQL = CHECKED_FEED_CTE + """
+SELECT order_id, file_name, 'quantity' AS "column", quantity AS value FROM typed WHERE quantity <= 0
+UNION ALL
+SELECT order_id, file_name, 'unit_price' AS "column", unit_price AS value FROM typed WHERE unit_price <= 0
+"""
+
+CHECK_DOMAIN_SQL = """
+SELECT order_id, file_name, 'product_id' AS "column", product_id AS value FROM order_feed
+WHERE product_id IS NULL OR product_id NOT IN ('P001', 'P002', 'P003', 'P004', 'P005')
+UNION ALL
+SELECT order_id, file_name, 'status' AS "column", status AS value FROM order_feed
+WHERE status IS NULL OR status NOT IN ('completed', 'pending', 'cancelled')
+"""
+
+CHECK_FRAME_SCHEMA_SQL = CHECKED_FEED_CTE + """
+, counts AS (
+  SELECT 'order_id' AS "column", 'not_null' AS "check", count_if(order_id IS NULL) AS violations FROM typed
+  UNION ALL SELECT 'customer_id', 'not_null', count_if(customer_id IS NULL) FROM typed
+  UNION ALL SELECT 'customer_name', 'not_null', count_if(customer_name IS NULL) FROM typed
+  UNION ALL SELECT 'product_id', 'not_null', count_if(product_id IS NULL) FROM typed
+  UNION ALL SELECT 'product_name', 'not_null', count_if(product_name IS NULL) FROM typed
+  UNION ALL SELECT 'quantity', 'not_null', count_if(quantity IS NULL) FROM typed
+  UNION ALL SELECT 'unit_price', 'not_null', count_if(unit_price IS NULL) FROM typed
+  UNION ALL SELECT 'order_date', 'not_null', count_if(order_date IS NULL) FROM typed
+  UNION ALL SELECT 'status', 'not_null', count_if(status IS NULL) FROM typed
+  UNION ALL SELECT 'quantity', 'greater_than_0', count_if(quantity <= 0) FROM typed
+  UNION ALL SELECT 'unit_price', 'greater_than_0', count_if(unit_price <= 0) FROM typed
+  UNION ALL SELECT 'product_id', 'isin',
+    count_if(product_id NOT IN ('P001', 'P002', 'P003', 'P004', 'P005')) FROM typed
+  UNION ALL SELECT 'status', 'isin', count_if(status NOT IN ('completed', 'pending', 'cancelled')) FROM typed
+)
+SELECT "column", "check", CAST(violations AS BIGINT) AS violations FROM counts WHERE violations > 0
+"""
+
+_LONG_VALUES_CTE = """
+, long_values AS (
+  SELECT order_id, file_name, receive_day, 'order_id' AS "column", order_id AS value FROM valid WHERE length(order_id) > 20
+  UNION ALL SELECT order_id, file_name, receive_day, 'customer_id', customer_id FROM valid WHERE length(customer_id) > 10
+  UNION ALL SELECT order_id, file_name, receive_day, 'customer_name', customer_name FROM valid WHERE length(customer_name) > 100
+  UNION ALL SELECT order_id, file_name, receive_day, 'product_id', product_id FROM valid WHERE length(product_id) > 10
+  UNION ALL SELECT order_id, file_name, receive_day, 'product_name', product_name FROM valid WHERE length(product_name) > 100
+  UNION ALL SELECT order_id, file_name, receive_day, 'status', status FROM valid WHERE length(status) > 20
+)
+"""
+
+CHECK_STORAGE_CONSTRAINTS_SQL = CHECKED_FEED_CTE + _LONG_VALUES_CTE + """
+SELECT order_id, file_name, "column", CAST(length(value) AS INTEGER) AS length FROM long_values
+"""
+
+# The batch rules take one delivery day; the SQL uses the jobs' default day.
+CHECK_UNIQUE_KEY_SQL = CHECKED_FEED_CTE + """
+SELECT order_id, CAST(COUNT(*) AS BIGINT) AS occurrences
+FROM valid WHERE receive_day = DATE '2025-04-02'
+GROUP BY order_id HAVING COUNT(*) > 1
+"""
+
+FAILURE_CASES_SQL = CHECKED_FEED_CTE + _LONG_VALUES_CTE + """
+SELECT 'order_id' AS "column", 'unique' AS "check", order_id AS failure_case, CAST(COUNT(*) AS BIGINT) AS n_rows
+FROM valid WHERE receive_day = DATE '2025-04-02' GROUP BY order_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT "column", 'max_length', value, CAST(COUNT(*) AS BIGINT)
+FROM long_values WHERE receive_day = DATE '2025-04-02' GROUP BY "column", value
+"""
+
+# The lines of one delivery day that pass the row rules, kept only when the
+# day's batch has no repeated key and no over-long value.
+VALIDATED_BATCH_CTE = CHECKED_FEED_CTE + _LONG_VALUES_CTE + """
+, batch AS (SELECT * FROM valid WHERE receive_day = DATE '2025-04-02'),
+failing AS (
+  SELECT 1 FROM batch GROUP BY order_id HAVING COUNT(*) > 1
+  UNION ALL SELECT 1 FROM long_values WHERE receive_day = DATE '2025-04-02'
+), validated AS (
+  SELECT order_id, customer_id, customer_name, product_id, product_name, quantity, unit_price, order_date, status
+  FROM batch WHERE NOT EXISTS (SELECT 1 FROM failing)
+)
+"""
+
+VALIDATE_ORDERS_SQL = VALIDATED_BATCH_CTE + "SELECT * FROM validated"
+
+CHECK_PRIMARY_KEY_SQL = """
+SELECT order_id, CASE WHEN order_id IS NULL THEN 'null' ELSE 'repeated' END AS problem,
+       CAST(COUNT(*) AS BIGINT) AS "rows"
+FROM staging_orders GROUP BY order_id HAVING order_id IS NULL OR COUNT(*) > 1
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT order_id, 'customer' AS reference, customer_id AS value FROM fact_orders f
+WHERE NOT EXISTS (SELECT 1 FROM dim_customer c WHERE c.customer_id = f.customer_id)
+UNION ALL
+SELECT order_id, 'product', product_id FROM fact_orders f
+WHERE NOT EXISTS (SELECT 1 FROM dim_product p WHERE p.product_id = f.product_id)
+UNION ALL
+SELECT order_id, 'date', strftime(order_date, '%Y-%m-%d') FROM fact_orders f
+WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_id = f.order_date)
+"""

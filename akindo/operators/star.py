@@ -101,3 +101,81 @@ def strict_product_conflicts(staging: DataFrame) -> DataFrame:
     # The pairs frame holds one row per distinct pair, so a window per product is small.
     n_pairs = F.count(F.lit(1)).over(Window.partitionBy("product_id"))
     return pairs.withColumn("_pairs", n_pairs).where(F.col("_pairs") > 1).drop("_pairs")
+
+
+# Reference SQL (DuckDB) for the star loads, over the warehouse tables; the
+# tests compare the DataFrame versions with it. The latest row of a key is
+# the greatest by (order_date, order_id), a missing date ranking lowest.
+
+FACT_PROJECTION_SQL = """
+SELECT order_id, customer_id, product_id, order_date, quantity, unit_price,
+       CAST(quantity AS BIGINT) * CAST(unit_price AS BIGINT) AS amount, status
+FROM staging_orders
+"""
+
+DATE_PARTS_SQL = """
+SELECT order_id, order_date, CAST(year(order_date) AS INTEGER) AS year,
+       CAST(quarter(order_date) AS INTEGER) AS quarter, CAST(month(order_date) AS INTEGER) AS month,
+       CAST(day(order_date) AS INTEGER) AS day
+FROM staging_orders
+"""
+
+UPSERT_DIM_CUSTOMER_SQL = """
+WITH src AS (
+  SELECT customer_id, customer_name FROM (
+    SELECT customer_id, customer_name, row_number() OVER (
+      PARTITION BY customer_id ORDER BY order_date DESC NULLS LAST, order_id DESC NULLS LAST) AS rn
+    FROM staging_orders WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT customer_id, customer_name FROM dim_customer d
+WHERE NOT EXISTS (SELECT 1 FROM src WHERE src.customer_id = d.customer_id)
+UNION ALL SELECT customer_id, customer_name FROM src
+"""
+
+UPSERT_DIM_PRODUCT_SQL = """
+WITH src AS (
+  SELECT product_id, product_name, unit_price FROM (
+    SELECT product_id, product_name, unit_price, row_number() OVER (
+      PARTITION BY product_id ORDER BY order_date DESC NULLS LAST, order_id DESC NULLS LAST) AS rn
+    FROM staging_orders WHERE product_id IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT product_id, product_name, unit_price FROM dim_product d
+WHERE NOT EXISTS (SELECT 1 FROM src WHERE src.product_id = d.product_id)
+UNION ALL SELECT product_id, product_name, unit_price FROM src
+"""
+
+INSERT_DIM_DATE_SQL = """
+SELECT date_id, year, quarter, month, day FROM dim_date
+UNION ALL
+SELECT order_date, CAST(year(order_date) AS INTEGER), CAST(quarter(order_date) AS INTEGER),
+       CAST(month(order_date) AS INTEGER), CAST(day(order_date) AS INTEGER)
+FROM (SELECT DISTINCT order_date FROM staging_orders WHERE order_date IS NOT NULL) s
+WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_id = s.order_date)
+"""
+
+UPSERT_FACT_ORDERS_SQL = """
+WITH src AS (
+  SELECT order_id, customer_id, product_id, order_date, quantity, unit_price,
+         CAST(quantity AS BIGINT) * CAST(unit_price AS BIGINT) AS amount, status
+  FROM staging_orders
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+    AND order_date IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL AND status IS NOT NULL
+)
+SELECT * FROM fact_orders f WHERE NOT EXISTS (SELECT 1 FROM src WHERE src.order_id = f.order_id)
+UNION ALL SELECT * FROM src
+"""
+
+# Loading the star schema leaves the fact exactly as merging it does; the
+# dimensions only gain rows.
+LOAD_STAR_SCHEMA_SQL = UPSERT_FACT_ORDERS_SQL
+
+DIM_PRODUCT_CONFLICTS_SQL = """
+WITH pairs AS (
+  SELECT product_id, product_name, unit_price, CAST(COUNT(*) AS BIGINT) AS orders
+  FROM staging_orders GROUP BY 1, 2, 3
+)
+SELECT product_id, product_name, unit_price, orders
+FROM (SELECT *, COUNT(*) OVER (PARTITION BY product_id) AS n FROM pairs) WHERE n > 1
+"""

@@ -48,7 +48,7 @@ from akindo.functions.keyed import (
 )
 from akindo.functions.parsing import received_between, utc_day
 from akindo.operators.merge import INSERT, UPDATE, merge_change_set
-from akindo.operators.quality import check_foreign_keys, checked_lines, over_length, typed_from_checked
+from akindo.operators.quality import CHECKED_FEED_CTE, check_foreign_keys, checked_lines, over_length, typed_from_checked
 from akindo.operators.star import customer_source, date_source, fact_source, product_source
 from akindo.plans.watermarks import mark_value, set_watermark
 from akindo.schema import DEFAULT_JOB, DEFAULT_RULES, ORDER_COLUMNS, WAREHOUSE_TABLES, OrderRules, TableSpec
@@ -354,8 +354,9 @@ def load_days(
         classified = classify(lines, marks, use_cutoff)
         runs = run_log(classified, job_name)
 
-        warehouse.write_day_log(QUARANTINE, quarantine_rows(lines))
-        warehouse.write_day_log(FAILURE_CASES, day_failure_cases(classified, rules))
+        warehouse.append_new_days(QUARANTINE, quarantine_rows(lines))
+        if not marks.where("failed").isEmpty():
+            warehouse.append_new_days(FAILURE_CASES, day_failure_cases(classified, rules))
         old_runs = warehouse.read(LOAD_RUNS.name) if warehouse.exists(LOAD_RUNS.name) else spark.createDataFrame([], LOAD_RUNS.schema)
         runs = warehouse.write(LOAD_RUNS.name, upsert(old_runs, runs, list(LOAD_RUNS.key)))
         day_runs = runs.where(F.col("job_name") == job_name)
@@ -366,7 +367,7 @@ def load_days(
 
         changes: dict[str, int] = {}
         staging = warehouse.read("staging_orders")
-        any_loaded = day_runs.where(F.col("status") == LOADED).limit(1).count() > 0
+        any_loaded = not day_runs.where(F.col("status") == LOADED).isEmpty()
         mark_after = mark0
         if any_loaded:
             source = loadable_orders(classified).persist(StorageLevel.MEMORY_AND_DISK)
@@ -435,3 +436,32 @@ __all__ = [
     "mark_scan",
     "publish_star",
 ]
+
+
+# Reference SQL (DuckDB) for one daily run of the default day over the given
+# tables: staging after the run, and the lines a run skips.
+
+INCREMENTAL_ETL_SQL = CHECKED_FEED_CTE + """
+, mark AS (SELECT max(last_loaded_at) AS m FROM watermarks WHERE job_name = 'orders_etl'),
+day_lines AS (
+  SELECT c.* FROM checked c, mark
+  WHERE c.receive_day = DATE '2025-04-02'
+    AND NOT (c.order_date IS NOT NULL AND mark.m IS NOT NULL AND c.order_date <= mark.m)
+), batch AS (
+  SELECT order_id, customer_id, customer_name, product_id, product_name, quantity, unit_price, order_date, status
+  FROM day_lines WHERE failure IS NULL
+), failing AS (
+  SELECT 1 FROM batch GROUP BY order_id HAVING COUNT(*) > 1
+  UNION ALL
+  SELECT 1 FROM batch WHERE length(order_id) > 20 OR length(customer_id) > 10 OR length(customer_name) > 100
+    OR length(product_id) > 10 OR length(product_name) > 100 OR length(status) > 20
+), loaded AS (SELECT * FROM batch WHERE NOT EXISTS (SELECT 1 FROM failing))
+SELECT * FROM staging_orders s WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.order_id = s.order_id)
+UNION ALL SELECT * FROM loaded
+"""
+
+LATE_ROWS_SKIPPED_SQL = CHECKED_FEED_CTE + """
+, mark AS (SELECT last_loaded_at AS m FROM watermarks WHERE job_name = 'orders_etl')
+SELECT order_id, file_name, order_date, status, CAST(datediff('day', order_date, receive_day) AS INTEGER) AS days_late
+FROM typed, mark WHERE receive_day > mark.m AND order_date <= mark.m
+"""

@@ -358,3 +358,17 @@ def raw_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_report_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_report_diff(monthly_sales(spark, tables_dir), raw_monthly_sales(spark, tables_dir))
 
+
+
+# Reference SQL (DuckDB) for the jobs above that have a fixed answer over the
+# given tables.
+
+COMPLETED_ORDERS_SQL = "SELECT * FROM staging_orders WHERE status = 'completed'"
+
+CSV_EXPORT_SQL = "SELECT * FROM staging_orders"
+
+FULL_REPLACE_LOAD_SQL = quality.VALIDATED_BATCH_CTE + """
+SELECT * FROM validated
+UNION ALL
+SELECT * FROM staging_orders WHERE EXISTS (SELECT 1 FROM failing)
+"""

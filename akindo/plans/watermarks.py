@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from akindo.functions.keyed import upsert
+from akindo.operators.quality import VALIDATED_BATCH_CTE
 from akindo.schema import DEFAULT_JOB, WATERMARKS
 
 
@@ -55,3 +56,14 @@ def advance_watermark(
         .select(F.lit(job_name).alias("job_name"), "last_loaded_at")
     )
     return upsert(watermarks, latest, "job_name", source_rows=1)
+
+
+# Reference SQL (DuckDB) over ``watermarks`` and the raw feed.
+
+GET_WATERMARK_SQL = "SELECT job_name, last_loaded_at FROM watermarks WHERE job_name = 'orders_etl'"
+
+ADVANCE_WATERMARK_SQL = VALIDATED_BATCH_CTE + """
+, latest AS (SELECT 'orders_etl' AS job_name, max(order_date) AS last_loaded_at FROM validated HAVING COUNT(*) > 0)
+SELECT * FROM watermarks w WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.job_name = w.job_name)
+UNION ALL SELECT * FROM latest
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from akindo.functions.parsing import parse_int_text, parse_iso_date
+from akindo.operators.quality import CHECKED_FEED_CTE
 from akindo.schema import FEED_META_COLUMNS, ORDER_COLUMNS
 
 RAW_COLUMNS = ORDER_COLUMNS + FEED_META_COLUMNS
@@ -150,3 +151,16 @@ def read_orders_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read order CSV written by ``write_orders_csv`` back by header name into ``schema``."""
     df = spark.read.options(**_CSV_COMMON).option("enforceSchema", "false").csv(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+# Reference SQL (DuckDB) over the raw feed table ``order_feed``.
+
+FEED_SCAN_SQL = CHECKED_FEED_CTE + """
+SELECT order_id, customer_id, customer_name, product_id, product_name, quantity, unit_price,
+       order_date, status, file_name, received_at
+FROM typed
+"""
+
+INCREMENTAL_EXTRACT_SQL = FEED_SCAN_SQL + "WHERE order_date > DATE '2025-03-31'"
+
+FEED_SQL_SCAN_DUCKDB_SQL = "SELECT status, CAST(COUNT(*) AS BIGINT) AS lines FROM order_feed GROUP BY status"

@@ -8,9 +8,8 @@ write leaves an uncommitted folder that nobody reads, and the previous
 version stays current. Tables may also be *seeded* from existing Parquet
 paths, which are read in place until the first write.
 
-Besides the versioned tables, a warehouse holds day-partitioned logs
-(quarantined lines, failure cases) written with dynamic partition overwrite,
-so rerunning a day replaces that day's partition and nothing else.
+Besides the versioned tables, a warehouse holds append-only logs
+(quarantined lines, failure cases) to which each day is written once.
 """
 
 from __future__ import annotations
@@ -180,17 +179,29 @@ class Warehouse:
     def log_path(self, name: str) -> str:
         return f"{self.root}/logs/{name}"
 
-    def write_day_log(self, name: str, df: DataFrame, day_column: str = "receive_day") -> None:
-        """Replace, for each day present in ``df``, that day's partition of log ``name``.
+    def append_new_days(self, name: str, df: DataFrame, day_column: str = "receive_day") -> int:
+        """Append to log ``name`` the rows of ``df`` whose day the log does not hold yet.
 
-        Days not in ``df`` are left alone, so rerunning a day is idempotent.
+        A day's rows are written once: rerunning a day adds nothing, so the
+        log stays free of copies without ever rewriting what it holds. The
+        log is partitioned by month, which keeps the number of folders small
+        over long histories. Returns the number of days appended.
         """
+        existing = self.read_log(name)
+        if existing is not None:
+            seen = existing.select(day_column).distinct()
+            # One row per calendar day already logged: small by construction.
+            df = df.join(F.broadcast(seen), day_column, "left_anti")
+        new_days = df.select(day_column).distinct().count()
+        if new_days == 0:
+            return 0
         (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(day_column)
+            df.withColumn("receive_month", F.trunc(F.col(day_column), "month"))
+            .write.mode("append")
+            .partitionBy("receive_month")
             .parquet(self.log_path(name))
         )
+        return new_days
 
     def read_log(self, name: str) -> DataFrame | None:
         path = self.log_path(name)
