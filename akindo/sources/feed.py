@@ -22,7 +22,7 @@ RAW_COLUMNS = ORDER_COLUMNS + FEED_META_COLUMNS
 
 # CSV options shared by reader and writer: RFC 4180 quoting with doubled
 # quotes, values may span lines, white space is data.
-_CSV_COMMON = {
+CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -56,7 +56,7 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     is the file's modification time.
     """
     df = (
-        spark.read.options(**_CSV_COMMON)
+        spark.read.options(**CSV_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "false")
         .csv(path)
@@ -81,7 +81,7 @@ def read_feed_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     not for loading it.
     """
     return (
-        spark.read.options(**_CSV_COMMON)
+        spark.read.options(**CSV_OPTIONS)
         .option("inferSchema", "true")
         .option("dateFormat", "yyyy-MM-dd")
         .option("preferDate", "true")
@@ -139,7 +139,7 @@ def write_orders_csv(df: DataFrame, path: str, columns: tuple[str, ...] = ORDER_
     (
         df.select(*columns)
         .write.mode("errorifexists")
-        .options(**_CSV_COMMON)
+        .options(**CSV_OPTIONS)
         .option("dateFormat", "yyyy-MM-dd")
         .option("quoteAll", "false")
         .option("emptyValue", '""')
@@ -149,7 +149,7 @@ def write_orders_csv(df: DataFrame, path: str, columns: tuple[str, ...] = ORDER_
 
 def read_orders_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read order CSV written by ``write_orders_csv`` back by header name into ``schema``."""
-    df = spark.read.options(**_CSV_COMMON).option("enforceSchema", "false").csv(path)
+    df = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -18,7 +18,7 @@ import re
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from akindo.schema import TABLES, WAREHOUSE_TABLES, TableSpec
@@ -179,29 +179,33 @@ class Warehouse:
     def log_path(self, name: str) -> str:
         return f"{self.root}/logs/{name}"
 
-    def append_new_days(self, name: str, df: DataFrame, day_column: str = "receive_day") -> int:
-        """Append to log ``name`` the rows of ``df`` whose day the log does not hold yet.
+    def append_new(self, name: str, df: DataFrame, key_column: str, partition: Column) -> int:
+        """Append to log ``name`` the rows of ``df`` whose ``key_column`` value it lacks.
 
-        A day's rows are written once: rerunning a day adds nothing, so the
-        log stays free of copies without ever rewriting what it holds. The
-        log is partitioned by month, which keeps the number of folders small
-        over long histories. Returns the number of days appended.
+        Each key (a day, a file) is written once: rerunning it adds nothing,
+        so the log stays free of copies without ever rewriting what it holds.
+        Returns the number of keys appended.
         """
         existing = self.read_log(name)
         if existing is not None:
-            seen = existing.select(day_column).distinct()
-            # One row per calendar day already logged: small by construction.
-            df = df.join(F.broadcast(seen), day_column, "left_anti")
-        new_days = df.select(day_column).distinct().count()
-        if new_days == 0:
+            seen = existing.select(key_column).distinct()
+            # One row per day or file already logged: small next to the lines.
+            df = df.join(F.broadcast(seen), key_column, "left_anti")
+        new_keys = df.select(key_column).distinct().count()
+        if new_keys == 0:
             return 0
         (
-            df.withColumn("receive_month", F.trunc(F.col(day_column), "month"))
+            df.withColumn("log_partition", partition)
             .write.mode("append")
-            .partitionBy("receive_month")
+            .partitionBy("log_partition")
             .parquet(self.log_path(name))
         )
-        return new_days
+        return new_keys
+
+    def append_new_days(self, name: str, df: DataFrame, day_column: str = "receive_day") -> int:
+        """``append_new`` keyed by day; the log is partitioned by month, which keeps
+        the number of folders small over long histories."""
+        return self.append_new(name, df, day_column, F.trunc(F.col(day_column), "month"))
 
     def read_log(self, name: str) -> DataFrame | None:
         path = self.log_path(name)
