@@ -31,8 +31,9 @@ def parse_int_text(c: Column | str) -> Column:
     32-bit range.
     """
     c = _col(c)
-    digits = F.regexp_extract(c, r"^(-?[0-9]+)", 1)
-    return F.when(c.rlike(INTEGER_TEXT), digits.try_cast("int"))
+    # Once the text is known to be integer text, the part before any dot is the number.
+    whole = F.substring_index(c, ".", 1)
+    return F.when(c.rlike(INTEGER_TEXT), whole.try_cast("int"))
 
 
 def parse_iso_date(c: Column | str) -> Column:
@@ -42,7 +43,9 @@ def parse_iso_date(c: Column | str) -> Column:
     ``2023-13-01`` all give null.
     """
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    # Behind the exact-format check a plain cast parses the same dates, and
+    # still rejects impossible ones, faster than a pattern-driven parser.
+    return F.when(c.rlike(ISO_DATE_TEXT), c.try_cast("date"))
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -179,33 +179,28 @@ class Warehouse:
     def log_path(self, name: str) -> str:
         return f"{self.root}/logs/{name}"
 
-    def append_new(self, name: str, df: DataFrame, key_column: str, partition: Column) -> int:
+    def append_new(self, name: str, df: DataFrame, key_column: str, partition: Column) -> None:
         """Append to log ``name`` the rows of ``df`` whose ``key_column`` value it lacks.
 
         Each key (a day, a file) is written once: rerunning it adds nothing,
         so the log stays free of copies without ever rewriting what it holds.
-        Returns the number of keys appended.
         """
         existing = self.read_log(name)
         if existing is not None:
             seen = existing.select(key_column).distinct()
             # One row per day or file already logged: small next to the lines.
             df = df.join(F.broadcast(seen), key_column, "left_anti")
-        new_keys = df.select(key_column).distinct().count()
-        if new_keys == 0:
-            return 0
         (
             df.withColumn("log_partition", partition)
             .write.mode("append")
             .partitionBy("log_partition")
             .parquet(self.log_path(name))
         )
-        return new_keys
 
-    def append_new_days(self, name: str, df: DataFrame, day_column: str = "receive_day") -> int:
+    def append_new_days(self, name: str, df: DataFrame, day_column: str = "receive_day") -> None:
         """``append_new`` keyed by day; the log is partitioned by month, which keeps
         the number of folders small over long histories."""
-        return self.append_new(name, df, day_column, F.trunc(F.col(day_column), "month"))
+        self.append_new(name, df, day_column, F.trunc(F.col(day_column), "month"))
 
     def read_log(self, name: str) -> DataFrame | None:
         path = self.log_path(name)
