@@ -220,6 +220,10 @@ def check_primary_key(table: DataFrame, key: str = "order_id") -> DataFrame:
     )
 
 
+def _as_is(c: Column) -> Column:
+    return c
+
+
 def check_foreign_keys(
     fact: DataFrame,
     dim_customer: DataFrame,
@@ -228,18 +232,21 @@ def check_foreign_keys(
 ) -> DataFrame:
     """Fact rows whose customer, product or date is missing from its dimension.
 
-    Anti joins on exact values; the dimensions are small next to the fact,
-    so the planner can broadcast them by their statistics.
+    Each reference is checked on the fact's distinct values first (a partial
+    aggregation, so a customer holding a large share of the orders is one
+    row per task), and only the missing values are joined back to the fact.
     """
-    cust = fact.join(dim_customer.select("customer_id"), "customer_id", "left_anti").select(
-        "order_id", F.lit("customer").alias("reference"), F.col("customer_id").alias("value")
-    )
-    prod = fact.join(dim_product.select("product_id"), "product_id", "left_anti").select(
-        "order_id", F.lit("product").alias("reference"), F.col("product_id").alias("value")
-    )
-    dates = fact.join(
-        dim_date.select(F.col("date_id").alias("order_date")), "order_date", "left_anti"
-    ).select("order_id", F.lit("date").alias("reference"), F.date_format("order_date", "yyyy-MM-dd").alias("value"))
+
+    def missing(column: str, dim: DataFrame, dim_column: str, reference: str, as_text) -> DataFrame:
+        values = fact.select(column).distinct()
+        absent = values.join(dim.select(F.col(dim_column).alias(column)), column, "left_anti")
+        return fact.join(absent, column, "left_semi").select(
+            "order_id", F.lit(reference).alias("reference"), as_text(F.col(column)).alias("value")
+        )
+
+    cust = missing("customer_id", dim_customer, "customer_id", "customer", _as_is)
+    prod = missing("product_id", dim_product, "product_id", "product", _as_is)
+    dates = missing("order_date", dim_date, "date_id", "date", lambda c: F.date_format(c, "yyyy-MM-dd"))
     return cust.unionByName(prod).unionByName(dates)
 
 

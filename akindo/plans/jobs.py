@@ -72,7 +72,7 @@ def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_extract(spark: SparkSession, tables_dir: str, since: dt.date | str | None = DEFAULT_SINCE) -> DataFrame:
     """Typed feed lines dated strictly after ``since`` (``None`` keeps all)."""
-    return feed_io.extract_after(feed_scan(spark, tables_dir), as_date(since))
+    return feed_io.extract_raw_after(raw_feed(spark, tables_dir), as_date(since))
 
 
 FEED_SQL_SCAN_SQL = "SELECT status, COUNT(*) AS lines FROM {feed} GROUP BY status"

@@ -121,6 +121,20 @@ def extract_after(typed: DataFrame, since: dt.date | None) -> DataFrame:
     return typed.where(F.col("order_date") > F.lit(since))
 
 
+def extract_raw_after(raw: DataFrame, since: dt.date | None) -> DataFrame:
+    """Typed lines dated strictly after ``since``, read from the raw feed.
+
+    A valid date is written ``YYYY-MM-DD``, which sorts as text exactly as
+    the date does, so comparing the raw text first is a necessary condition
+    the Parquet reader can use to skip row groups; the exact comparison on
+    the parsed date follows.
+    """
+    if since is None:
+        return typed_feed(raw)
+    coarse = raw.where(F.col("order_date") > F.lit(since.isoformat()))
+    return extract_after(typed_feed(coarse), since)
+
+
 def sql_over_feed(spark: SparkSession, raw: DataFrame, query: str) -> DataFrame:
     """Run ``query`` with the raw feed bound as ``{feed}``, every column as text.
 
