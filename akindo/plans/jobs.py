@@ -372,3 +372,29 @@ SELECT * FROM validated
 UNION ALL
 SELECT * FROM staging_orders WHERE EXISTS (SELECT 1 FROM failing)
 """
+
+
+def load_run_log(spark: SparkSession, tables_dir: str, first_day: dt.date | str = REPLAY_FROM) -> DataFrame:
+    """Per receive day of a replay from ``first_day``: status, line counts and the mark before and after."""
+    wh = Warehouse.seeded_from(spark, tables_dir, "run-log")
+    return daily.load_days(spark, wh, raw_feed(spark, tables_dir), as_date(first_day), None).runs.orderBy("receive_day")
+
+
+def daily_quarantine(spark: SparkSession, tables_dir: str, first_day: dt.date | str = REPLAY_FROM) -> DataFrame:
+    """The lines a replay from ``first_day`` quarantined: every rule-breaking line of each receive day."""
+    wh = Warehouse.seeded_from(spark, tables_dir, "quarantine")
+    daily.load_days(spark, wh, raw_feed(spark, tables_dir), as_date(first_day), None)
+    log = wh.read_log(daily.QUARANTINE)
+    columns = ["order_id", "file_name", "received_at", "failed_column", "check", "receive_day"]
+    if log is None:
+        return quality.rejected_rows(raw_feed(spark, tables_dir)).where(F.lit(False)).withColumn(
+            "receive_day", F.current_date()
+        ).select(*columns)
+    return log.select(*columns)
+
+
+DAILY_QUARANTINE_SQL = quality.CHECKED_FEED_CTE + """
+SELECT order_id, file_name, received_at, split_part(failure, ':', 1) AS failed_column,
+       split_part(failure, ':', 2) AS "check", receive_day
+FROM checked WHERE failure IS NOT NULL AND receive_day >= DATE '2025-04-01'
+"""
