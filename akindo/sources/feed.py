@@ -10,8 +10,10 @@ feed*: nine text columns plus the two delivery columns, selected by name.
 from __future__ import annotations
 
 import datetime as dt
+import os
+from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from akindo.functions.parsing import parse_int_text, parse_iso_date
@@ -47,29 +49,41 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     return raw_feed(spark.read.parquet(path))
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+def relative_file_name(landing: str) -> Column:
+    """The path of each input file relative to the ``landing`` folder, as the drop was named."""
+    parsed = urlparse(landing)
+    root = (parsed.netloc + parsed.path if parsed.scheme else os.path.abspath(landing)).rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    # The root occurs once, right after the scheme; what follows it is the drop's name.
+    start = F.instr(path, F.lit(root)) + F.lit(len(root))
+    return path.substr(start, F.length(path))
+
+
+def read_feed_csv(spark: SparkSession, landing: str) -> DataFrame:
     """The raw feed from a folder of CSV drops, columns bound by header name.
 
-    No schema is inferred, so every order column stays text; only an empty
-    field is null. ``file_name`` is the partition value when the folder is
-    laid out as ``file_name=<name>/``, else the file's path; ``received_at``
-    is the file's modification time.
+    Drops may sit in sub-folders (``inbound/2025/04/01/orders_s00.csv``);
+    ``file_name`` is the path under ``landing`` and ``received_at`` the
+    file's modification time. No schema is inferred, so every order column
+    stays text; only an empty field is null.
     """
     df = (
         spark.read.options(**CSV_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "false")
-        .csv(path)
-        .select("*", "_metadata")
+        .option("recursiveFileLookup", "true")
+        .csv(landing)
     )
-    return _with_delivery(df)
+    return with_delivery(df, landing)
 
 
-def _with_delivery(df: DataFrame) -> DataFrame:
-    if "file_name" not in df.columns:
-        df = df.withColumn("file_name", F.col("_metadata.file_path"))
-    if "received_at" not in df.columns:
-        df = df.withColumn("received_at", F.col("_metadata.file_modification_time"))
+def with_delivery(df: DataFrame, landing: str) -> DataFrame:
+    """Add ``file_name`` and ``received_at`` from each row's file, then keep the raw feed columns."""
+    df = df.select(
+        "*",
+        relative_file_name(landing).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )
     return raw_feed(df)
 
 
@@ -85,6 +99,7 @@ def read_feed_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", "true")
         .option("dateFormat", "yyyy-MM-dd")
         .option("preferDate", "true")
+        .option("recursiveFileLookup", "true")
         .csv(path)
     )
 

@@ -190,6 +190,8 @@ class Warehouse:
             seen = existing.select(key_column).distinct()
             # One row per day or file already logged: small next to the lines.
             df = df.join(F.broadcast(seen), key_column, "left_anti")
+        if df.isEmpty():
+            return
         (
             df.withColumn("log_partition", partition)
             .write.mode("append")

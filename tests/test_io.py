@@ -37,10 +37,10 @@ def test_csv_writes_null_as_empty_and_empty_text_quoted(spark, tmp_path):
 
 
 def test_feed_csv_read_by_header_name(spark, tmp_path):
-    drop = tmp_path / "drop" / "file_name=d1.csv"
+    drop = tmp_path / "drop" / "inbound" / "2024" / "03" / "16"
     drop.mkdir(parents=True)
     # Columns deliberately out of order, with an extra column the reader ignores.
-    (drop / "part.csv").write_text(
+    (drop / "d1.csv").write_text(
         "status,order_id,extra,customer_id,customer_name,product_id,product_name,quantity,unit_price,order_date\n"
         'completed,ORD-9,x,C-9,"名前, ""引用""",P001,品,3,100,2024-03-15\n'
         "pending,ORD-10,y,C-9,,P001,品,,100,2024/03/15\n",
@@ -49,7 +49,7 @@ def test_feed_csv_read_by_header_name(spark, tmp_path):
     raw = feed.read_feed_csv(spark, str(tmp_path / "drop"))
     rows = {r["order_id"]: r for r in raw.collect()}
     assert rows["ORD-9"]["customer_name"] == '名前, "引用"'
-    assert rows["ORD-9"]["quantity"] == "3" and rows["ORD-9"]["file_name"] == "d1.csv"
+    assert rows["ORD-9"]["quantity"] == "3" and rows["ORD-9"]["file_name"] == "inbound/2024/03/16/d1.csv"
     assert rows["ORD-10"]["customer_name"] is None and rows["ORD-10"]["order_date"] == "2024/03/15"
     typed = {r["order_id"]: r for r in feed.typed_feed(raw).collect()}
     assert typed["ORD-9"]["order_date"] == dt.date(2024, 3, 15) and typed["ORD-10"]["order_date"] is None
