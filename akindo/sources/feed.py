@@ -23,12 +23,11 @@ from akindo.schema import FEED_META_COLUMNS, ORDER_COLUMNS
 RAW_COLUMNS = ORDER_COLUMNS + FEED_META_COLUMNS
 
 # CSV options shared by reader and writer: RFC 4180 quoting with doubled
-# quotes, values may span lines, white space is data.
+# quotes, white space is data.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -59,16 +58,19 @@ def relative_file_name(landing: str) -> Column:
     return path.substr(start, F.length(path))
 
 
-def read_feed_csv(spark: SparkSession, landing: str) -> DataFrame:
+def read_feed_csv(spark: SparkSession, landing: str, multi_line: bool = False) -> DataFrame:
     """The raw feed from a folder of CSV drops, columns bound by header name.
 
     Drops may sit in sub-folders (``inbound/2025/04/01/orders_s00.csv``);
     ``file_name`` is the path under ``landing`` and ``received_at`` the
     file's modification time. No schema is inferred, so every order column
-    stays text; only an empty field is null.
+    stays text; only an empty field is null. Set ``multi_line`` when quoted
+    values may hold line breaks; it makes each file a single task, so large
+    drops read in parallel only without it.
     """
     df = (
         spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "false")
         .option("recursiveFileLookup", "true")
@@ -96,6 +98,7 @@ def read_feed_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """
     return (
         spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", "false")
         .option("inferSchema", "true")
         .option("dateFormat", "yyyy-MM-dd")
         .option("preferDate", "true")
@@ -169,6 +172,7 @@ def write_orders_csv(df: DataFrame, path: str, columns: tuple[str, ...] = ORDER_
         df.select(*columns)
         .write.mode("errorifexists")
         .options(**CSV_OPTIONS)
+        .option("multiLine", "true")
         .option("dateFormat", "yyyy-MM-dd")
         .option("quoteAll", "false")
         .option("emptyValue", '""')
@@ -178,7 +182,7 @@ def write_orders_csv(df: DataFrame, path: str, columns: tuple[str, ...] = ORDER_
 
 def read_orders_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read order CSV written by ``write_orders_csv`` back by header name into ``schema``."""
-    df = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
+    df = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("enforceSchema", "false").csv(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
