@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from akindo.functions.parsing import parse_int_text, parse_iso_date
-from akindo.schema import DEFAULT_RULES, ORDER_COLUMNS, OrderRules
+from akindo.schema import DEFAULT_RULES, ORDER_COLUMNS, ORDER_SCHEMA, OrderRules
 
 # Check names, as reported in rejects and failure cases.
 NOT_NULL = "not_null"
@@ -206,6 +206,57 @@ def failure_cases(valid: DataFrame, rules: OrderRules = DEFAULT_RULES, key: str
     return repeated.unionByName(too_long)
 
 
+class Violations(ValueError):
+    """A batch broke rules that stop a load; ``violations`` holds them as a DataFrame."""
+
+    def __init__(self, message: str, violations: DataFrame):
+        super().__init__(message)
+        self.violations = violations
+
+
+def frame_schema_violations(typed: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """Rules of the batch schema a typed frame breaks: (column, check, violations).
+
+    Missing columns or wrong types are reported as ``column_type`` and stop
+    the counting; otherwise nulls, positivity and allowed sets are counted in
+    one pass. Extra columns pass.
+    """
+    spark = typed.sparkSession
+    wanted = {f.name: f.dataType for f in ORDER_SCHEMA.fields}
+    have = {f.name: f.dataType for f in typed.schema.fields}
+    wrong = [(c, "column_type", 1) for c, t in wanted.items() if have.get(c) != t]
+    if wrong:
+        return spark.createDataFrame(wrong, "column string, check string, violations bigint")
+    exprs: list[tuple[str, str, Column]] = [(c, "not_null", F.col(c).isNull()) for c in ORDER_COLUMNS]
+    exprs += [(c, "greater_than_0", F.col(c) <= 0) for c in _INTEGERS]
+    exprs.append(("product_id", "isin", F.col("product_id").isNotNull() & ~_in("product_id", rules.products)))
+    exprs.append(("status", "isin", F.col("status").isNotNull() & ~_in("status", rules.statuses)))
+    counts = typed.agg(*[F.count_if(f).alias(f"r{i}") for i, (_, _, f) in enumerate(exprs)])
+    rows = F.array(
+        *[
+            F.struct(F.lit(c).alias("column"), F.lit(chk).alias("check"), F.col(f"r{i}").alias("violations"))
+            for i, (c, chk, _) in enumerate(exprs)
+        ]
+    )
+    return counts.select(F.inline(rows)).where(F.col("violations") > 0)
+
+
+def require_frame_schema(typed: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """``typed`` unchanged when it meets the batch schema; else raise ``Violations``."""
+    found = frame_schema_violations(typed, rules).cache()
+    if not found.isEmpty():
+        raise Violations("batch breaks its schema rules", found)
+    return typed
+
+
+def require_loadable(valid: DataFrame, rules: OrderRules = DEFAULT_RULES, key: str = "order_id") -> DataFrame:
+    """``valid`` unchanged when its batch has no failure case; else raise ``Violations`` with all of them."""
+    found = failure_cases(valid, rules, key).cache()
+    if not found.isEmpty():
+        raise Violations("batch has repeated keys or values too long to store", found)
+    return valid
+
+
 def check_primary_key(table: DataFrame, key: str = "order_id") -> DataFrame:
     """Offending keys of a table that should be keyed by ``key``: null or repeated, with row counts."""
     return (

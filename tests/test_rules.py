@@ -125,3 +125,27 @@ def test_primary_key_check(spark):
                      + [(None, None, None, None, None, None, None, None, None)])
     got = {(r["order_id"], r["problem"], r["rows"]) for r in quality.check_primary_key(staging).collect()}
     assert got == {("K1", "repeated", 2), (None, "null", 1)}
+
+
+def test_frame_schema_raises_with_its_violations(spark):
+    from fixtures import orders
+
+    good = orders(spark, [("G1", "C", "n", "P001", "p", 1, 1, dt.date(2024, 1, 1), "completed")])
+    assert quality.require_frame_schema(good) is good
+    bad = orders(spark, [("G2", None, "n", "P009", "p", 0, 1, dt.date(2024, 1, 1), "done")])
+    with pytest.raises(quality.Violations) as err:
+        quality.require_frame_schema(bad)
+    found = {(r["column"], r["check"]) for r in err.value.violations.collect()}
+    assert found == {("customer_id", "not_null"), ("quantity", "greater_than_0"), ("product_id", "isin"), ("status", "isin")}
+    with pytest.raises(quality.Violations):
+        quality.require_frame_schema(good.withColumn("quantity", F.col("quantity").cast("string")))
+
+
+def test_loadable_batch_raises_with_all_failure_cases(spark):
+    lines = [raw_line("H1"), raw_line("H1"), raw_line("H2", customer_id="C-123456789")]
+    valid = quality.valid_rows(raw_feed(spark, lines))
+    with pytest.raises(quality.Violations) as err:
+        quality.require_loadable(valid)
+    assert {(r["column"], r["check"]) for r in err.value.violations.collect()} == {("order_id", "unique"), ("customer_id", "max_length")}
+    ok = quality.valid_rows(raw_feed(spark, [raw_line("H3")]))
+    assert quality.require_loadable(ok) is ok
