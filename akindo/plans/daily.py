@@ -465,3 +465,50 @@ LATE_ROWS_SKIPPED_SQL = CHECKED_FEED_CTE + """
 SELECT order_id, file_name, order_date, status, CAST(datediff('day', order_date, receive_day) AS INTEGER) AS days_late
 FROM typed, mark WHERE receive_day > mark.m AND order_date <= mark.m
 """
+
+# Monthly sales after the daily run of the default day: when the day loads,
+# the fact is merged from all of the new staging and dim_date gains its
+# missing dates; otherwise the star stays as given.
+POST_LOAD_MONTHLY_SALES_SQL = CHECKED_FEED_CTE + """
+, mark AS (SELECT max(last_loaded_at) AS m FROM watermarks WHERE job_name = 'orders_etl'),
+day_lines AS (
+  SELECT c.* FROM checked c, mark
+  WHERE c.receive_day = DATE '2025-04-02'
+    AND NOT (c.order_date IS NOT NULL AND mark.m IS NOT NULL AND c.order_date <= mark.m)
+), batch AS (
+  SELECT order_id, customer_id, customer_name, product_id, product_name, quantity, unit_price, order_date, status
+  FROM day_lines WHERE failure IS NULL
+), failing AS (
+  SELECT 1 FROM batch GROUP BY order_id HAVING COUNT(*) > 1
+  UNION ALL
+  SELECT 1 FROM batch WHERE length(order_id) > 20 OR length(customer_id) > 10 OR length(customer_name) > 100
+    OR length(product_id) > 10 OR length(product_name) > 100 OR length(status) > 20
+), loads AS (
+  SELECT 1 AS ok WHERE EXISTS (SELECT 1 FROM day_lines) AND NOT EXISTS (SELECT 1 FROM failing)
+), staged AS (
+  SELECT * FROM staging_orders s WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.order_id = s.order_id)
+  UNION ALL SELECT * FROM batch
+), src AS (
+  SELECT order_id, customer_id, product_id, order_date, quantity, unit_price,
+         CAST(quantity AS BIGINT) * CAST(unit_price AS BIGINT) AS amount, status
+  FROM staged
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+    AND order_date IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL AND status IS NOT NULL
+), new_fact AS (
+  SELECT * FROM fact_orders f WHERE NOT EXISTS (SELECT 1 FROM src WHERE src.order_id = f.order_id)
+  UNION ALL SELECT * FROM src
+), fact AS (
+  SELECT * FROM new_fact WHERE EXISTS (SELECT 1 FROM loads)
+  UNION ALL SELECT * FROM fact_orders WHERE NOT EXISTS (SELECT 1 FROM loads)
+), dates AS (
+  SELECT date_id, year, month FROM dim_date
+  UNION ALL
+  SELECT DISTINCT order_date, CAST(year(order_date) AS INTEGER), CAST(month(order_date) AS INTEGER)
+  FROM staged WHERE order_date IS NOT NULL AND EXISTS (SELECT 1 FROM loads)
+    AND order_date NOT IN (SELECT date_id FROM dim_date)
+)
+SELECT CAST(d.year AS INTEGER) AS year, CAST(d.month AS INTEGER) AS month,
+       CAST(SUM(f.amount) AS BIGINT) AS total_amount, CAST(COUNT(*) AS BIGINT) AS order_count
+FROM fact f JOIN dates d ON f.order_date = d.date_id
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
