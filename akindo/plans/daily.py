@@ -512,3 +512,68 @@ SELECT CAST(d.year AS INTEGER) AS year, CAST(d.month AS INTEGER) AS month,
 FROM fact f JOIN dates d ON f.order_date = d.date_id
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+# What the daily run of the default day reads, skips, rejects and changes.
+LOAD_METRICS_SQL = CHECKED_FEED_CTE + """
+, mark AS (SELECT max(last_loaded_at) AS m FROM watermarks WHERE job_name = 'orders_etl'),
+received AS (SELECT c.* FROM checked c WHERE c.receive_day = DATE '2025-04-02'),
+flagged AS (
+  SELECT r.*, (r.order_date IS NOT NULL AND mark.m IS NOT NULL AND r.order_date <= mark.m) AS skipped
+  FROM received r, mark
+), batch AS (
+  SELECT order_id, customer_id, customer_name, product_id, product_name, quantity, unit_price, order_date, status
+  FROM flagged WHERE NOT skipped AND failure IS NULL
+), failing AS (
+  SELECT 1 FROM batch GROUP BY order_id HAVING COUNT(*) > 1
+  UNION ALL
+  SELECT 1 FROM batch WHERE length(order_id) > 20 OR length(customer_id) > 10 OR length(customer_name) > 100
+    OR length(product_id) > 10 OR length(product_name) > 100 OR length(status) > 20
+), loads AS (
+  SELECT 1 AS ok WHERE EXISTS (SELECT 1 FROM flagged WHERE NOT skipped) AND NOT EXISTS (SELECT 1 FROM failing)
+), loaded AS (SELECT * FROM batch WHERE EXISTS (SELECT 1 FROM loads)),
+staged AS (
+  SELECT * FROM staging_orders s WHERE NOT EXISTS (SELECT 1 FROM loaded b WHERE b.order_id = s.order_id)
+  UNION ALL SELECT * FROM loaded
+), cust AS (
+  SELECT customer_id, customer_name FROM (
+    SELECT customer_id, customer_name, row_number() OVER (
+      PARTITION BY customer_id ORDER BY order_date DESC NULLS LAST, order_id DESC NULLS LAST) AS rn
+    FROM staged WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL) WHERE rn = 1
+), prod AS (
+  SELECT product_id, product_name, unit_price FROM (
+    SELECT product_id, product_name, unit_price, row_number() OVER (
+      PARTITION BY product_id ORDER BY order_date DESC NULLS LAST, order_id DESC NULLS LAST) AS rn
+    FROM staged WHERE product_id IS NOT NULL) WHERE rn = 1
+), src AS (
+  SELECT order_id, customer_id, product_id, order_date, quantity, unit_price,
+         CAST(quantity AS BIGINT) * CAST(unit_price AS BIGINT) AS amount, status
+  FROM staged
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+    AND order_date IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL AND status IS NOT NULL
+), metrics AS (
+  SELECT 'received' AS metric, COUNT(*) AS value FROM flagged
+  UNION ALL SELECT 'skipped', count_if(skipped) FROM flagged
+  UNION ALL SELECT 'extracted', count_if(NOT skipped) FROM flagged
+  UNION ALL SELECT 'rejected', count_if(NOT skipped AND failure IS NOT NULL) FROM flagged
+  UNION ALL SELECT 'valid', count_if(NOT skipped AND failure IS NULL) FROM flagged
+  UNION ALL SELECT 'staged', COUNT(*) FROM loaded b WHERE NOT EXISTS (
+    SELECT 1 FROM staging_orders s WHERE s.order_id = b.order_id
+      AND s.customer_id IS NOT DISTINCT FROM b.customer_id AND s.customer_name IS NOT DISTINCT FROM b.customer_name
+      AND s.product_id IS NOT DISTINCT FROM b.product_id AND s.product_name IS NOT DISTINCT FROM b.product_name
+      AND s.quantity IS NOT DISTINCT FROM b.quantity AND s.unit_price IS NOT DISTINCT FROM b.unit_price
+      AND s.order_date IS NOT DISTINCT FROM b.order_date AND s.status IS NOT DISTINCT FROM b.status)
+  UNION ALL SELECT 'dim_customer', COUNT(*) FROM cust c WHERE EXISTS (SELECT 1 FROM loads) AND NOT EXISTS (
+    SELECT 1 FROM dim_customer d WHERE d.customer_id = c.customer_id AND d.customer_name IS NOT DISTINCT FROM c.customer_name)
+  UNION ALL SELECT 'dim_product', COUNT(*) FROM prod p WHERE EXISTS (SELECT 1 FROM loads) AND NOT EXISTS (
+    SELECT 1 FROM dim_product d WHERE d.product_id = p.product_id AND d.product_name IS NOT DISTINCT FROM p.product_name
+      AND d.unit_price IS NOT DISTINCT FROM p.unit_price)
+  UNION ALL SELECT 'dim_date', COUNT(DISTINCT order_date) FROM staged WHERE EXISTS (SELECT 1 FROM loads)
+    AND order_date IS NOT NULL AND order_date NOT IN (SELECT date_id FROM dim_date)
+  UNION ALL SELECT 'fact_orders', COUNT(*) FROM src WHERE EXISTS (SELECT 1 FROM loads) AND NOT EXISTS (
+    SELECT 1 FROM fact_orders f WHERE f.order_id = src.order_id AND f.customer_id IS NOT DISTINCT FROM src.customer_id
+      AND f.product_id IS NOT DISTINCT FROM src.product_id AND f.order_date IS NOT DISTINCT FROM src.order_date
+      AND f.quantity IS NOT DISTINCT FROM src.quantity AND f.unit_price IS NOT DISTINCT FROM src.unit_price
+      AND f.amount IS NOT DISTINCT FROM src.amount AND f.status IS NOT DISTINCT FROM src.status)
+)
+SELECT metric, CAST(value AS BIGINT) AS value FROM metrics
+"""

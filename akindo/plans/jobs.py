@@ -398,3 +398,13 @@ SELECT order_id, file_name, received_at, split_part(failure, ':', 1) AS failed_c
        split_part(failure, ':', 2) AS "check", receive_day
 FROM checked WHERE failure IS NOT NULL AND receive_day >= DATE '2025-04-01'
 """
+
+# The six warehouse tables as stored, one row per column, with Spark type names.
+ENSURE_TABLES_SQL = """
+SELECT table_name, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+                      WHEN 'DATE' THEN 'date' ELSE lower(data_type) END AS data_type,
+       CAST(ordinal_position AS INTEGER) AS position, ordinal_position = 1 AS is_key
+FROM information_schema.columns
+WHERE table_name IN ('staging_orders', 'dim_customer', 'dim_product', 'dim_date', 'fact_orders', 'watermarks')
+"""
