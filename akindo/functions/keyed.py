@@ -128,3 +128,34 @@ def insert_if_absent_flagged(target: DataFrame, source: DataFrame, key: str | Se
     return target.select(*cols, F.lit(False).alias(CHANGED)).unionByName(
         new.select(*cols, F.lit(True).alias(CHANGED))
     )
+
+
+def upsert_small_flagged(
+    target: DataFrame,
+    source: DataFrame,
+    key: str | Sequence[str],
+    source_rows: int | None,
+) -> DataFrame:
+    """``upsert_flagged`` for a source whose measured size allows a broadcast.
+
+    The target is read once in full, joined to the broadcast source without
+    a shuffle, and once more for its keys only to find the new ones. Falls
+    back to the shuffled full outer join when the source is not small.
+    """
+    if source_rows is None or source_rows > BROADCAST_ROW_LIMIT:
+        return upsert_flagged(target, source, key)
+    keys = _keys(key)
+    cols = target.columns
+    others = [c for c in cols if c not in keys]
+    src = source.select(*cols)
+    t = target.select(*cols).alias("t")
+    s = F.broadcast(src.withColumn("_present", F.lit(True))).alias("s")
+    cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
+    take = F.col("s._present").isNotNull()
+    updated = t.join(s, cond, "left").select(
+        *[F.when(take, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols],
+        (take & ~same_values("t", "s", others)).alias(CHANGED),
+    )
+    hits = target.select(*keys).join(F.broadcast(src.select(*keys)), keys, "left_semi")
+    inserts = src.join(F.broadcast(hits), keys, "left_anti").withColumn(CHANGED, F.lit(True))
+    return updated.unionByName(inserts)

@@ -45,9 +45,9 @@ from akindo.functions.keyed import (
     latest_per_key,
     upsert,
     upsert_flagged,
+    upsert_small_flagged,
 )
 from akindo.functions.parsing import received_between, utc_day
-from akindo.operators.merge import INSERT, UPDATE, merge_change_set
 from akindo.operators.quality import CHECKED_FEED_CTE, check_foreign_keys, checked_lines, over_length, typed_from_checked
 from akindo.operators.star import customer_source, date_source, fact_source, product_source
 from akindo.plans.watermarks import mark_value, set_watermark
@@ -373,10 +373,9 @@ def load_days(
             source = loadable_orders(classified).persist(StorageLevel.MEMORY_AND_DISK)
             n = source.count()
             if n > 0:
-                counts = merge_change_set(staging, source, n).groupBy("action").count().collect()
-                by_action = {r["action"]: int(r["count"]) for r in counts}
-                changes["staged"] = by_action.get(INSERT, 0) + by_action.get(UPDATE, 0)
-                staging = warehouse.write("staging_orders", upsert(staging, source, "order_id", n))
+                merged = upsert_small_flagged(staging, source, "order_id", n)
+                changes["staged"] = _write_observed(warehouse, "staging_orders", merged)
+                staging = warehouse.read("staging_orders")
             source.unpersist()
             changes.update(publish_star(warehouse, staging))
             last = marks.agg(F.max_by("mark_after", "receive_day").alias("m")).first()["m"]
