@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
+
 from akindo.plans import daily
 from akindo.schema import ORDER_COLUMNS, STAGING, WATERMARKS
 from akindo.sources.warehouse import Warehouse
@@ -210,3 +212,38 @@ def test_star_after_replay_equals_one_load_of_final_staging(spark, tmp_path):
         assert fact[r["order_id"]] == want
     names = {r["customer_id"]: r["customer_name"] for r in wh.read("dim_customer").collect()}
     assert set(names) >= {r["customer_id"] for r in staging.collect()}
+
+
+def _feed_lines(tables_dir):
+    import pyarrow.parquet as pq
+
+    t = pq.read_table(f"{tables_dir}/order_feed.parquet").to_pylist()
+    cols = ORDER_COLUMNS + ("file_name", "received_at")
+    return [tuple(r[c] for c in cols) for r in t]
+
+
+def _given(tables_dir, name):
+    import pyarrow.parquet as pq
+
+    return [tuple(r.values()) for r in pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()]
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_replays_of_the_test_feeds_match_day_by_day_runs(spark, data_root, which):
+    import os
+
+    from akindo.plans import jobs
+
+    tables_dir = os.path.join(data_root, which)
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {which} tables")
+    lines = _feed_lines(tables_dir)
+
+    staging = _given(tables_dir, "staging_orders")
+    marks = dict(_given(tables_dir, "watermarks"))
+    later = [x for x in lines if x[-1].astimezone(dt.timezone.utc).date() >= jobs.REPLAY_FROM]
+    want, _, _ = replay(later, staging, marks.get("orders_etl"))
+    assert _staging(jobs.replay_daily_runs(spark, tables_dir)) == want
+
+    want_initial, _, _ = replay(lines, [], None)
+    assert _staging(jobs.initial_replay(spark, tables_dir)) == want_initial
