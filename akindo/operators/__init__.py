@@ -1,0 +1 @@
+"""Row and batch rules, staging merges, the star schema, reports and profiles."""

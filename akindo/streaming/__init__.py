@@ -1,0 +1 @@
+"""Structured Streaming loads over a folder of CSV drops."""
