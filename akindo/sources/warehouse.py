@@ -187,9 +187,10 @@ class Warehouse:
         """
         existing = self.read_log(name)
         if existing is not None:
+            # One row per day or file already logged; the planner broadcasts it
+            # while its measured size allows and shuffles it beyond that.
             seen = existing.select(key_column).distinct()
-            # One row per day or file already logged: small next to the lines.
-            df = df.join(F.broadcast(seen), key_column, "left_anti")
+            df = df.join(seen, key_column, "left_anti")
         if df.isEmpty():
             return
         (
