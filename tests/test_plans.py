@@ -49,3 +49,14 @@ def test_batch_merge_broadcasts_the_measured_batch(spark, small_dir):
     staging = jobs.read_table(spark, small_dir, "staging_orders")
     text = plan(merge.upsert_orders(staging, batch, batch.count()))
     assert "BroadcastHashJoin" in text and "LeftAnti" in text
+
+
+def test_daily_load_reads_only_its_days(spark, small_dir):
+    from akindo.plans import daily
+    from akindo.schema import DEFAULT_RULES
+
+    raw = jobs.raw_feed(spark, small_dir)
+    lines = daily._lines_for_days(raw, dt.date(2025, 4, 2), dt.date(2025, 4, 3), DEFAULT_RULES)
+    text = plan(lines)
+    assert "GreaterThanOrEqual(received_at" in text and "LessThan(received" in text
+    assert not any(node in text for node in PYTHON_NODES)
