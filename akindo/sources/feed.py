@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +52,13 @@ def relative_file_name(landing: str) -> Column:
     """The path of each input file relative to the ``landing`` folder, as the drop was named."""
     parsed = urlparse(landing)
     root = (parsed.netloc + parsed.path if parsed.scheme else os.path.abspath(landing)).rstrip("/") + "/"
+    # Spark reports file paths URL-encoded, so the root is matched in that form.
+    root = quote(root, safe="/:@")
     path = F.col("_metadata.file_path")
     # The root occurs once, right after the scheme; what follows it is the drop's name.
-    start = F.instr(path, F.lit(root)) + F.lit(len(root))
-    return path.substr(start, F.length(path))
+    at = F.instr(path, F.lit(root))
+    relative = path.substr(at + F.lit(len(root)), F.length(path))
+    return F.when(at > 0, relative).otherwise(path)
 
 
 def read_feed_csv(spark: SparkSession, landing: str, multi_line: bool = False) -> DataFrame:
