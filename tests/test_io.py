@@ -77,3 +77,15 @@ def test_seeded_tables_are_read_in_place(spark, small_dir):
     n = spark.read.parquet(f"{small_dir}/staging_orders.parquet").count()
     assert wh.read("staging_orders").count() == n
     assert wh.version("staging_orders") is None
+
+
+def test_drop_names_survive_special_characters_in_the_landing_path(spark, tmp_path):
+    landing = tmp_path / "land ing"
+    day = landing / "inbound" / "2025" / "04" / "01"
+    day.mkdir(parents=True)
+    (day / "orders_s00.csv").write_text(
+        ",".join(f.name for f in ORDER_SCHEMA.fields) + "\nO1,C1,n,P001,p,1,1,2025-04-01,completed\n",
+        encoding="utf-8",
+    )
+    names = [r["file_name"] for r in feed.read_feed_csv(spark, str(landing)).collect()]
+    assert names == ["inbound/2025/04/01/orders_s00.csv"]
