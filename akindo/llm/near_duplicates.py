@@ -32,6 +32,14 @@ from akindo.llm.storage import stored
 COMMON_SHARE = 2000
 # Bits in the map of a group's n-grams, as Spark's bitmap functions have it.
 _BITS = 32768
+# Bits in the map of wanted texts.
+_SLOTS = 1 << 26
+
+
+def _by_text(owner: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Sort places by text and keep their order within each; small numbers are sorted in linear time."""
+    kind = np.uint16 if len(owner) and owner.max() < 1 << 16 else np.int64
+    return order[np.argsort(owner[order].astype(kind), kind="stable")]
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +56,7 @@ def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarra
             owners.append(texts)
             marks.append(mix(rolling(found.mark, short)[origin[texts]] ^ np.uint64(short)))
     owner, mark = np.concatenate(owners), np.concatenate(marks)
-    order = np.lexsort((mark, owner))
+    order = _by_text(owner, np.argsort(mark))
     owner, mark = owner[order], mark[order]
     new = np.ones(len(mark), dtype=bool)
     new[1:] = (mark[1:] != mark[:-1]) | (owner[1:] != owner[:-1])
@@ -56,46 +64,48 @@ def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarra
 
 
 def _counted(size: int):
-    """(gram, n): documents per n-gram in a task, without those that too few documents of the task have."""
+    """(gram, n): how often each n-gram occurs in a task, without the rare ones."""
+
+    def merged(grams: np.ndarray, counts: np.ndarray, texts: int, last: bool) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(grams)
+        grams, counts = grams[order], counts[order]
+        heads = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1]))) if len(grams) else np.zeros(0, np.int64)
+        total = np.add.reduceat(counts, heads) if len(heads) else counts
+        keep = total * 2 * COMMON_SHARE >= texts
+        if last:
+            keep &= total > 1
+        return grams[heads][keep], total[keep]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts, texts = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
-
-        def merged(parts: list[np.ndarray]):
-            found, places = np.unique(np.concatenate([grams, *parts]), return_inverse=True)
-            total = np.bincount(places, minlength=len(found))
-            total[places[: len(grams)]] += counts - 1
-            keep = total * 2 * COMMON_SHARE >= texts if len(found) > 1 << 21 else slice(None)
-            return found[keep], total[keep]
-
-        waiting: list[np.ndarray] = []
+        grams, counts, texts = [], [], 0
         for batch in batches:
             for rows, data, bounds in blocks(batch.column(0)):
                 texts += rows.stop - rows.start
-                waiting.append(shingles(data, bounds, size)[1])
-                if sum(map(len, waiting)) > 1 << 20:
-                    grams, counts = merged(waiting)
-                    waiting = []
-        grams, counts = merged(waiting)
-        keep = (counts > 1) & (counts * 2 * COMMON_SHARE >= texts)
-        yield pa.RecordBatch.from_arrays([pa.array(grams[keep].view(np.int64)), pa.array(counts[keep])], names=["gram", "n"])
+                found = words(data, bounds, fold=True)
+                grams.append(rolling(found.mark, size))
+                counts.append(np.ones(len(grams[-1]), dtype=np.int64))
+                if sum(map(len, grams)) > 1 << 21:
+                    grams, counts = ([x] for x in merged(np.concatenate(grams), np.concatenate(counts), texts, False))
+        if grams:
+            found, total = merged(np.concatenate(grams), np.concatenate(counts), texts, True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(total)], names=["gram", "n"])
 
     return run
 
 
 def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
-    """N-grams of at least one document in ``COMMON_SHARE``, sorted. They only set the order of n-grams, so near misses don't matter."""
+    """N-grams that occur at least once in ``COMMON_SHARE`` documents on average, sorted. They only set an order, so near misses don't matter."""
     counted = texts.select("text").mapInArrow(_counted(size), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     least = max(2, texts.count() // COMMON_SHARE)
     found = [r["gram"] for r in counted.where(F.col("n") > least).select("gram").toLocalIterator()]
     return np.sort(np.array(found, dtype=np.int64).view(np.uint64))
 
 
-def _outlined(size: int, percent: int, common):
+def _outlined(size: int, percent: int, shared):
     """Per text: size of its set, a key that equal sets share, and the n-grams that a similar set must share one of."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        late = common.value
+        late = shared.value
         for batch in batches:
             for rows, data, bounds in blocks(batch.column(2)):
                 owner, gram = shingles(data, bounds, size)
@@ -103,9 +113,12 @@ def _outlined(size: int, percent: int, common):
                 begin = np.cumsum(n) - n
                 total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(gram))))
                 key = mix(total[begin + n] - total[begin] + n.astype(np.uint64))
-                order = np.lexsort((gram, np.isin(gram, late), owner))
+                common = np.isin(gram, late)
+                order = _by_text(owner, np.argsort(common, kind="stable"))
                 lead = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
-                first = gram[order][np.arange(len(gram)) - begin[owner] < lead[owner]]
+                # The top bit puts common n-grams last in the order of the numbers, too.
+                placed = (gram >> np.uint64(2)) | (common.astype(np.uint64) << np.uint64(62))
+                first = placed[order][np.arange(len(gram)) - begin[owner] < lead[owner]]
                 bounds_of = np.concatenate(([0], np.cumsum(lead))).astype(np.int32)
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 columns = [part.column(0), part.column(1), pa.array(n.astype(np.int64)), pa.array(key.view(np.int64)), pa.ListArray.from_arrays(pa.array(bounds_of), pa.array(first.view(np.int64)))]
@@ -114,22 +127,71 @@ def _outlined(size: int, percent: int, common):
     return run
 
 
-def _members(size: int):
-    """Whole sets of the given texts, packed in order, and their bit maps."""
+def _fetched(size: int, wanted):
+    """Whole sets, packed in order, of the texts whose slot is in the bit map."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(wanted.value, dtype=np.uint8)
         for batch in batches:
-            for rows, data, bounds in blocks(batch.column(1)):
+            slot = batch.column("slot").to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array((bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)))
+            for rows, data, bounds in blocks(batch.column("text")):
                 owner, gram = shingles(data, bounds, size)
-                ends = np.searchsorted(owner, np.arange(rows.stop - rows.start + 1))
-                grams = [gram[a:b] for a, b in zip(ends, ends[1:])]
-                maps = []
-                for own in grams:
-                    bits = np.zeros(_BITS, dtype=bool)
-                    bits[own % np.uint64(_BITS)] = True
-                    maps.append(np.packbits(bits, bitorder="little").tobytes())
-                keys = batch.column(0).slice(rows.start, rows.stop - rows.start)
-                yield pa.RecordBatch.from_arrays([keys, pa.array([g.tobytes() for g in grams], pa.binary()), pa.array(maps, pa.binary())], names=["key", "grams", "bits"])
+                ends = np.searchsorted(owner, np.arange(rows.stop - rows.start + 1)) * 8
+                whole = gram.tobytes()
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("mark"), pa.array([whole[a:b] for a, b in zip(ends, ends[1:])], pa.binary())], names=["id", "mark", "grams"])
+
+    return run
+
+
+def sets_of(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """(key, grams): the whole sets of the texts that ``wanted`` names by (key, id, mark).
+
+    A bit map of fixed size says which texts may be wanted, so only those are
+    shuffled. Texts that it lets through by chance are dropped in the join.
+    """
+    slot = F.pmod(F.xxhash64("id", "mark"), F.lit(_SLOTS))
+    wanted = stored(wanted, "wanted")
+    parts = wanted.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / _BITS).alias("part")).agg(F.bitmap_construct_agg(F.col("slot") % _BITS).alias("bits"))
+    bits = bytearray(_SLOTS // 8)
+    for row in parts.toLocalIterator():
+        bits[row["part"] * _BITS // 8 : (row["part"] + 1) * _BITS // 8] = row["bits"]
+    shared = texts.sparkSession.sparkContext.broadcast(bytes(bits))
+    found = texts.select("id", "mark", slot.alias("slot"), "text").mapInArrow(_fetched(size, shared), "id long, mark long, grams binary")
+    return stored(found.dropDuplicates(["id", "mark"]).join(wanted, ["id", "mark"]).select("key", "grams"), "sets")
+
+
+def _mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set, the places of its n-grams in a bit map, and the bit map."""
+    for batch in batches:
+        places, maps = [], []
+        for grams in batch.column(1):
+            at = (np.frombuffer(grams.as_buffer(), dtype=np.uint64) % np.uint64(_BITS)).astype(np.uint16)
+            bits = np.zeros(_BITS, dtype=bool)
+            bits[at] = True
+            places.append(at.tobytes())
+            maps.append(np.packbits(bits, bitorder="little").tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(places, pa.binary()), pa.array(maps, pa.binary())], names=["key", "places", "bits"])
+
+
+def _plausible(percent: int):
+    """Drop pairs whose first n-grams differ too much for the wanted similarity.
+
+    Up to the smaller of the two last ones, all n-grams of both sets are
+    known here, and those that only one has count against the pair.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for a, b, n in zip(batch.column(2), batch.column(3), batch.column(4).to_pylist()):
+                a, b = (x.values.to_numpy() for x in (a, b))
+                last = min(a[-1], b[-1])
+                a, b = a[: np.searchsorted(a, last, side="right")], b[: np.searchsorted(b, last, side="right")]
+                apart = len(a) + len(b) - 2 * len(np.intersect1d(a, b, assume_unique=True))
+                keep.append(apart * (100 + percent) <= (100 - percent) * n)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -153,9 +215,9 @@ def _qualifying(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for grams, bits in zip(batch.column(2), batch.column(3)):
-                own = np.frombuffer(grams.as_buffer(), dtype=np.uint64) % np.uint64(_BITS)
-                held = np.frombuffer(bits.as_buffer(), dtype=np.uint8)[own >> np.uint64(3)] >> (own & np.uint64(7)).astype(np.uint8) & 1
+            for places, bits in zip(batch.column(2), batch.column(3)):
+                own = np.frombuffer(places.as_buffer(), dtype=np.uint16)
+                held = np.frombuffer(bits.as_buffer(), dtype=np.uint8)[own >> 3] >> (own & 7).astype(np.uint8) & 1
                 keep.append(100 * int(held.sum()) >= percent * len(own))
             yield batch.select(["key", "other"]).filter(pa.array(keep, pa.bool_()))
 
@@ -205,33 +267,47 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     texts = keyed(documents)
     common = spark.sparkContext.broadcast(common_shingles(texts, size))
     outlines = stored(texts.mapInArrow(_outlined(size, percent, common), "id long, mark long, n long, key long, lead array<long>"), "outlines")
-    nodes = outlines.where("n > 0").groupBy("key").agg(F.min(F.struct("id", "mark")).alias("first"), F.first("lead").alias("lead"))
-    leads = nodes.select("key", "first", F.explode("lead").alias("gram"))
-    pivots = leads.groupBy("gram").agg(F.min("key").alias("pivot"), F.max("key").alias("last")).where("pivot < last").select("gram", "pivot")
-    shared = stored(leads.join(pivots, "gram"), "shared")
-
-    wanted = shared.select("key", "first.id", "first.mark").distinct()
-    chosen = texts.join(wanted, ["id", "mark"]).dropDuplicates(["key"]).select("key", "text")
-    members = stored(chosen.mapInArrow(_members(size), "key long, grams binary, bits binary"), "members")
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        left, right = (members.select(F.col("key").alias(k), F.col("grams").alias(f"{k}_grams")) for k in ("a", "b"))
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "a_grams", "b_grams").mapInArrow(_linked(percent), "a long, b long")
-
-    links = stored(compared(shared.where("key <> pivot").select(F.col("key").alias("a"), F.col("pivot").alias("b")).distinct()), "links")
-    heads = connected(links)
-    grouped = shared.select("gram", "key").join(heads, "key", "left").select("gram", "key", F.coalesce("head", "key").alias("head"))
+    nodes = stored(outlines.where("n > 0").groupBy("key").agg(F.min(F.struct("id", "mark")).alias("first"), F.first("n").alias("n"), F.first("lead").alias("lead")), "nodes")
+    leads = nodes.select("key", F.col("n").cast("int").alias("n"), F.explode("lead").alias("gram"))
+    repeated = leads.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1").select("gram")
+    shared = stored(leads.join(repeated, "gram", "left_semi"), "shared")
+
+    def plausible(pairs: DataFrame) -> DataFrame:
+        """Distinct pairs (a, b) that their sizes and first n-grams allow."""
+        left, right = (nodes.select(F.col("key").alias(k), F.col("lead").alias(f"{k}_lead"), F.col("n").alias(f"{k}_n")) for k in ("a", "b"))
+        both = pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "a_lead", "b_lead", (F.col("a_n") + F.col("b_n")).alias("n"))
+        return both.mapInArrow(_plausible(percent), "a long, b long")
+
+    def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        left, right = (sets.select(F.col("key").alias(k), F.col("grams").alias(f"{k}_grams")) for k in ("a", "b"))
+        return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "a_grams", "b_grams").mapInArrow(_linked(percent), "a long, b long"), "links")
+
+    def named(keys: DataFrame) -> DataFrame:
+        return keys.distinct().join(nodes.select("key", "first.id", "first.mark"), "key")
+
+    def alike(one: str, other: str) -> F.Column:
+        return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+
+    pivots = shared.groupBy("gram").agg(F.min(F.struct("key", "n")).alias("pivot"))
+    starred = shared.join(pivots, "gram").where((F.col("key") != F.col("pivot.key")) & alike("n", "pivot.n"))
+    pairs = stored(plausible(starred.select(F.col("key").alias("a"), F.col("pivot.key").alias("b"))), "pairs")
+    heads = connected(linked(pairs, sets_of(texts, named(pairs.select(F.explode(F.array("a", "b")).alias("key"))), size)))
+
+    grouped = shared.join(heads, "key", "left").select("gram", "key", "n", F.coalesce("head", "key").alias("head"))
     mixed = grouped.groupBy("gram").agg(F.min("head").alias("low"), F.max("head").alias("high")).where("low < high").select("gram")
     split = stored(grouped.join(mixed, "gram", "left_semi"), "split")
-    of_group = split.select("gram", F.col("head").alias("other")).distinct()
-    asked = split.join(of_group, "gram").where("head > other").select("key", "other").distinct()
-    # The union of each group that is asked for, over all its nodes.
-    all_of = split.select("key", "head").distinct()
-    unions = members.select("key", "bits").join(all_of, "key").groupBy(F.col("head").alias("other")).agg(F.bitmap_or_agg("bits").alias("bits"))
-    open_ = asked.join(members.select("key", "grams"), "key").join(unions, "other").select("key", "other", "grams", "bits").mapInArrow(_qualifying(percent), "key long, other long")
-    inside = split.select("gram", F.col("key").alias("b"), F.col("head").alias("other"))
-    pairs = open_.join(split.select("gram", "key"), "key").join(inside, ["gram", "other"]).select(F.col("key").alias("a"), "b").distinct()
-    more = stored(compared(pairs), "links")
+    of_group = split.groupBy("gram", F.col("head").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    fitting = (100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least"))
+    asked = stored(split.join(of_group, "gram").where((F.col("head") > F.col("other")) & fitting).select("key", "other").distinct(), "asked")
+    inside = split.select(F.col("key"), F.col("head").alias("other")).distinct().join(asked.select("other").distinct(), "other", "left_semi")
+    sets = sets_of(texts, named(asked.select("key").union(inside.select("key"))), size)
+    maps = sets.mapInArrow(_mapped, "key long, places binary, bits binary")
+    # The union of each group that is asked for, over all its nodes that share an n-gram with another group.
+    unions = maps.select("key", "bits").join(inside, "key").groupBy("other").agg(F.bitmap_or_agg("bits").alias("bits"))
+    open_ = asked.join(maps.select("key", "places"), "key").join(unions, "other").select("key", "other", "places", "bits").mapInArrow(_qualifying(percent), "key long, other long")
+    members = split.select("gram", F.col("key").alias("b"), F.col("n").alias("b_n"), F.col("head").alias("other"))
+    opened = open_.join(split.select("gram", "key", "n"), "key").join(members, ["gram", "other"]).where(alike("n", "b_n"))
+    more = linked(plausible(opened.select(F.col("key").alias("a"), "b")), sets)
     final = connected(heads.select(F.col("key").alias("a"), F.col("head").alias("b")).unionByName(more)) if more.head(1) else heads
 
     known = nodes.select("key", "first.id").join(final, "key").select("key", "head", "id")
