@@ -8,7 +8,7 @@ in it, so a common passage doesn't bring unlike documents together.
 1. Each shared first n-gram names a pivot, and every node that has it is
    compared with that pivot alone. The links found put similar nodes into groups.
 2. Nodes of different groups may still be similar. For each group, the union of
-   its n-grams is stored as a bit map. It bounds how much a node can share with
+   its members' first n-grams is stored as a bit map. It bounds how much a node can share with
    any member, and only groups that pass the bound are opened and compared.
 
 Nodes in one group need no comparison with each other, so a group of a
@@ -101,8 +101,16 @@ def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
     return np.sort(np.array(found, dtype=np.int64).view(np.uint64))
 
 
+def _needed(n, percent: int):
+    """How many first n-grams of a set of ``n`` must hold one of any similar set."""
+    return n - -(-percent * n // 100) + 1
+
+
 def _outlined(size: int, percent: int, shared):
-    """Per text: size of its set, a key that equal sets share, and the n-grams that a similar set must share one of."""
+    """Per text: size of its set, a key that equal sets share, and its first n-grams.
+
+    A similar set must share one of the first half of them, and about a third of all.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = shared.value
@@ -115,7 +123,7 @@ def _outlined(size: int, percent: int, shared):
                 key = mix(total[begin + n] - total[begin] + n.astype(np.uint64))
                 common = np.isin(gram, late)
                 order = _by_text(owner, np.argsort(common, kind="stable"))
-                lead = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
+                lead = np.minimum(n, 2 * _needed(n, percent))
                 # The top bit puts common n-grams last in the order of the numbers, too.
                 placed = (gram >> np.uint64(2)) | (common.astype(np.uint64) << np.uint64(62))
                 first = placed[order][np.arange(len(gram)) - begin[owner] < lead[owner]]
@@ -163,11 +171,11 @@ def sets_of(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
 
 def _mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set, the places of its n-grams in a bit map, and the bit map."""
+    """For each list of first n-grams, their places in a bit map, and the bit map."""
     for batch in batches:
         places, maps = [], []
-        for grams in batch.column(1):
-            at = (np.frombuffer(grams.as_buffer(), dtype=np.uint64) % np.uint64(_BITS)).astype(np.uint16)
+        for lead in batch.column(1):
+            at = (lead.values.to_numpy() % _BITS).astype(np.uint16)
             bits = np.zeros(_BITS, dtype=bool)
             bits[at] = True
             places.append(at.tobytes())
@@ -210,15 +218,26 @@ def _linked(percent: int):
 
 
 def _qualifying(percent: int):
-    """Keep (node, group) pairs whose bit map has enough of the node's n-grams for a similar member."""
+    """Keep (node, group) pairs whose bit map has enough of the node's first n-grams for a similar member.
+
+    Of two similar sets, one has all its first n-grams below the last of the
+    other's. Those that are not shared count against the pair, which leaves
+    the least number to share; it is smallest for the smallest similar set, or
+    for the largest.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            n = batch.column(4).to_numpy()
+            small, large = -(-percent * n // 100), 100 * n // percent
+            most = lambda other: (100 - percent) * (n + other) // (100 + percent)
+            least = np.minimum(np.minimum(small, 2 * _needed(small, percent)) - most(small), np.minimum(n, 2 * _needed(n, percent)) - most(large))
             keep = []
-            for places, bits in zip(batch.column(2), batch.column(3)):
+            for places, bits, enough in zip(batch.column(2), batch.column(3), least.tolist()):
                 own = np.frombuffer(places.as_buffer(), dtype=np.uint16)
                 held = np.frombuffer(bits.as_buffer(), dtype=np.uint8)[own >> 3] >> (own & 7).astype(np.uint8) & 1
-                keep.append(100 * int(held.sum()) >= percent * len(own))
+                # Sizes between the two may round to a little less.
+                keep.append(int(held.sum()) >= enough - 3)
             yield batch.select(["key", "other"]).filter(pa.array(keep, pa.bool_()))
 
     return run
@@ -268,7 +287,7 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     common = spark.sparkContext.broadcast(common_shingles(texts, size))
     outlines = stored(texts.mapInArrow(_outlined(size, percent, common), "id long, mark long, n long, key long, lead array<long>"), "outlines")
     nodes = stored(outlines.where("n > 0").groupBy("key").agg(F.min(F.struct("id", "mark")).alias("first"), F.first("n").alias("n"), F.first("lead").alias("lead")), "nodes")
-    leads = nodes.select("key", F.col("n").cast("int").alias("n"), F.explode("lead").alias("gram"))
+    leads = nodes.select("key", F.col("n").cast("int").alias("n"), F.explode(F.slice("lead", F.lit(1), F.expr(f"int(n - ({percent} * n + 99) div 100 + 1)"))).alias("gram"))
     repeated = leads.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1").select("gram")
     shared = stored(leads.join(repeated, "gram", "left_semi"), "shared")
 
@@ -278,20 +297,20 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
         both = pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "a_lead", "b_lead", (F.col("a_n") + F.col("b_n")).alias("n"))
         return both.mapInArrow(_plausible(percent), "a long, b long")
 
-    def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs whose whole sets are similar enough."""
+        keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        sets = sets_of(texts, keys.join(nodes.select("key", "first.id", "first.mark"), "key"), size)
         left, right = (sets.select(F.col("key").alias(k), F.col("grams").alias(f"{k}_grams")) for k in ("a", "b"))
         return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "a_grams", "b_grams").mapInArrow(_linked(percent), "a long, b long"), "links")
 
-    def named(keys: DataFrame) -> DataFrame:
-        return keys.distinct().join(nodes.select("key", "first.id", "first.mark"), "key")
-
     def alike(one: str, other: str) -> F.Column:
         return 100 * F.least(one, other) >= percent * F.greatest(one, other)
 
     pivots = shared.groupBy("gram").agg(F.min(F.struct("key", "n")).alias("pivot"))
     starred = shared.join(pivots, "gram").where((F.col("key") != F.col("pivot.key")) & alike("n", "pivot.n"))
     pairs = stored(plausible(starred.select(F.col("key").alias("a"), F.col("pivot.key").alias("b"))), "pairs")
-    heads = connected(linked(pairs, sets_of(texts, named(pairs.select(F.explode(F.array("a", "b")).alias("key"))), size)))
+    heads = connected(verified(pairs))
 
     grouped = shared.join(heads, "key", "left").select("gram", "key", "n", F.coalesce("head", "key").alias("head"))
     mixed = grouped.groupBy("gram").agg(F.min("head").alias("low"), F.max("head").alias("high")).where("low < high").select("gram")
@@ -300,14 +319,15 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     fitting = (100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least"))
     asked = stored(split.join(of_group, "gram").where((F.col("head") > F.col("other")) & fitting).select("key", "other").distinct(), "asked")
     inside = split.select(F.col("key"), F.col("head").alias("other")).distinct().join(asked.select("other").distinct(), "other", "left_semi")
-    sets = sets_of(texts, named(asked.select("key").union(inside.select("key"))), size)
-    maps = sets.mapInArrow(_mapped, "key long, places binary, bits binary")
+    maps = nodes.select("key", "lead").mapInArrow(_mapped, "key long, places binary, bits binary")
     # The union of each group that is asked for, over all its nodes that share an n-gram with another group.
-    unions = maps.select("key", "bits").join(inside, "key").groupBy("other").agg(F.bitmap_or_agg("bits").alias("bits"))
-    open_ = asked.join(maps.select("key", "places"), "key").join(unions, "other").select("key", "other", "places", "bits").mapInArrow(_qualifying(percent), "key long, other long")
+    unions = inside.join(maps.select("key", "bits"), "key").groupBy("other").agg(F.bitmap_or_agg("bits").alias("bits"))
+    sized = maps.select("key", "places").join(split.select("key", F.col("n").cast("long").alias("n")).distinct(), "key")
+    open_ = asked.join(sized, "key").join(unions, "other").select("key", "other", "places", "bits", "n").mapInArrow(_qualifying(percent), "key long, other long")
     members = split.select("gram", F.col("key").alias("b"), F.col("n").alias("b_n"), F.col("head").alias("other"))
     opened = open_.join(split.select("gram", "key", "n"), "key").join(members, ["gram", "other"]).where(alike("n", "b_n"))
-    more = linked(plausible(opened.select(F.col("key").alias("a"), "b")), sets)
+    further = stored(plausible(opened.select(F.col("key").alias("a"), "b")), "pairs")
+    more = verified(further)
     final = connected(heads.select(F.col("key").alias("a"), F.col("head").alias("b")).unionByName(more)) if more.head(1) else heads
 
     known = nodes.select("key", "first.id").join(final, "key").select("key", "head", "id")
