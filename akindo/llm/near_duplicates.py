@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from akindo.llm.arrays import blocks, mix, rolling, words
 from akindo.llm.repeats import NO_ID, keyed
-from akindo.llm.storage import stored
+from akindo.llm.storage import Passing, stored
 
 # An n-gram is common if one document in so many has it; at most so many times the mean set size are.
-COMMON_SHARE = 2000
+COMMON_SHARE = 10_000
 # Bits in the map of a group's n-grams, as Spark's bitmap functions have it.
 _BITS = 32768
 # Bits in the map of wanted texts.
@@ -285,16 +285,18 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     spark = documents.sparkSession
     texts = keyed(documents)
     common = spark.sparkContext.broadcast(common_shingles(texts, size))
-    outlines = stored(texts.mapInArrow(_outlined(size, percent, common), "id long, mark long, n long, key long, lead array<long>"), "outlines")
-    nodes = stored(outlines.where("n > 0").groupBy("key").agg(F.min(F.struct("id", "mark")).alias("first"), F.first("n").alias("n"), F.first("lead").alias("lead")), "nodes")
-    leads = nodes.select("key", F.col("n").cast("int").alias("n"), F.explode(F.slice("lead", F.lit(1), F.expr(f"int(n - ({percent} * n + 99) div 100 + 1)"))).alias("gram"))
+    with Passing(texts.mapInArrow(_outlined(size, percent, common), "id long, mark long, n long, key long, lead array<long>"), "leads") as whole:
+        nodes = stored(whole.where("n > 0").groupBy("key").agg(F.min(F.struct("id", "mark")).alias("first"), F.first("n").alias("n"), F.first("lead").alias("lead")), "nodes")
+        outlines = stored(whole.drop("lead"), "outlines")
+    needed = F.expr(f"int(n - ({percent} * n + 99) div 100 + 1)")
+    leads = nodes.select("key", F.col("n").cast("int").alias("n"), F.explode(F.slice("lead", F.lit(1), needed)).alias("gram"))
     repeated = leads.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1").select("gram")
     shared = stored(leads.join(repeated, "gram", "left_semi"), "shared")
 
     def plausible(pairs: DataFrame) -> DataFrame:
-        """Distinct pairs (a, b) that their sizes and first n-grams allow."""
+        """The pairs (a, b) that their sizes and first n-grams allow."""
         left, right = (nodes.select(F.col("key").alias(k), F.col("lead").alias(f"{k}_lead"), F.col("n").alias(f"{k}_n")) for k in ("a", "b"))
-        both = pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "a_lead", "b_lead", (F.col("a_n") + F.col("b_n")).alias("n"))
+        both = pairs.join(left, "a").join(right, "b").select("a", "b", "a_lead", "b_lead", (F.col("a_n") + F.col("b_n")).alias("n"))
         return both.mapInArrow(_plausible(percent), "a long, b long")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -309,7 +311,9 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
 
     pivots = shared.groupBy("gram").agg(F.min(F.struct("key", "n")).alias("pivot"))
     starred = shared.join(pivots, "gram").where((F.col("key") != F.col("pivot.key")) & alike("n", "pivot.n"))
-    pairs = stored(plausible(starred.select(F.col("key").alias("a"), F.col("pivot.key").alias("b"))), "pairs")
+    # Groups may miss links, which the second step finds; so pivots with little in common are left out here.
+    close = starred.groupBy(F.col("key").alias("a"), F.col("pivot.key").alias("b")).agg(F.count("*").alias("both"), F.first(needed).alias("needed")).where("4 * both >= needed")
+    pairs = stored(plausible(close.select("a", "b")), "pairs")
     heads = connected(verified(pairs))
 
     grouped = shared.join(heads, "key", "left").select("gram", "key", "n", F.coalesce("head", "key").alias("head"))
@@ -326,7 +330,7 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     open_ = asked.join(sized, "key").join(unions, "other").select("key", "other", "places", "bits", "n").mapInArrow(_qualifying(percent), "key long, other long")
     members = split.select("gram", F.col("key").alias("b"), F.col("n").alias("b_n"), F.col("head").alias("other"))
     opened = open_.join(split.select("gram", "key", "n"), "key").join(members, ["gram", "other"]).where(alike("n", "b_n"))
-    further = stored(plausible(opened.select(F.col("key").alias("a"), "b")), "pairs")
+    further = stored(plausible(opened.select(F.col("key").alias("a"), "b").distinct()), "pairs")
     more = verified(further)
     final = connected(heads.select(F.col("key").alias("a"), F.col("head").alias("b")).unionByName(more)) if more.head(1) else heads
 
