@@ -66,29 +66,31 @@ def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarra
 def _counted(size: int):
     """(gram, n): how often each n-gram occurs in a task, without the rare ones."""
 
-    def merged(grams: np.ndarray, counts: np.ndarray, texts: int, last: bool) -> tuple[np.ndarray, np.ndarray]:
+    def merged(grams: np.ndarray, counts: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(grams)
         grams, counts = grams[order], counts[order]
         heads = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1]))) if len(grams) else np.zeros(0, np.int64)
         total = np.add.reduceat(counts, heads) if len(heads) else counts
         keep = total * 2 * COMMON_SHARE >= texts
-        if last:
-            keep &= total > 1
         return grams[heads][keep], total[keep]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts, texts = [], [], 0
+        # Most n-grams occur once; only those that were met before are kept and counted.
+        met = np.zeros(1 << 24, dtype=bool)
         for batch in batches:
             for rows, data, bounds in blocks(batch.column(0)):
                 texts += rows.stop - rows.start
-                found = words(data, bounds, fold=True)
-                grams.append(rolling(found.mark, size))
+                found = rolling(words(data, bounds, fold=True).mark, size)
+                place = found >> np.uint64(40)
+                grams.append(found[met[place]])
+                met[place] = True
                 counts.append(np.ones(len(grams[-1]), dtype=np.int64))
-                if sum(map(len, grams)) > 1 << 21:
-                    grams, counts = ([x] for x in merged(np.concatenate(grams), np.concatenate(counts), texts, False))
+                if sum(map(len, grams)) > 1 << 20:
+                    grams, counts = ([x] for x in merged(np.concatenate(grams), np.concatenate(counts), texts))
         if grams:
-            found, total = merged(np.concatenate(grams), np.concatenate(counts), texts, True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(total)], names=["gram", "n"])
+            found, total = merged(np.concatenate(grams), np.concatenate(counts), texts)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(total + 1)], names=["gram", "n"])
 
     return run
 
