@@ -320,10 +320,12 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
 
     grouped = shared.join(heads, "key", "left").select("gram", "key", "n", F.coalesce("head", "key").alias("head"))
     mixed = grouped.groupBy("gram").agg(F.min("head").alias("low"), F.max("head").alias("high")).where("low < high").select("gram")
-    split = stored(grouped.join(mixed, "gram", "left_semi"), "split")
-    of_group = split.groupBy("gram", F.col("head").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    # Nodes of the smaller group ask the larger one, so a large group never asks many small ones.
+    weights = grouped.groupBy("head").agg(F.count("*").alias("weight"))
+    split = stored(grouped.join(mixed, "gram", "left_semi").join(weights, "head"), "split")
+    of_group = split.groupBy("gram", F.col("head").alias("other"), F.col("weight").alias("other_weight")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
     fitting = (100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least"))
-    asked = stored(split.join(of_group, "gram").where((F.col("head") > F.col("other")) & fitting).select("key", "other").distinct(), "asked")
+    asked = stored(split.join(of_group, "gram").where((F.struct("weight", "head") < F.struct("other_weight", "other")) & fitting).select("key", "other").distinct(), "asked")
     inside = split.select(F.col("key"), F.col("head").alias("other")).distinct().join(asked.select("other").distinct(), "other", "left_semi")
     maps = nodes.select("key", "lead").mapInArrow(_mapped, "key long, places binary, bits binary")
     # The union of each group that is asked for, over all its nodes that share an n-gram with another group.
