@@ -11,10 +11,11 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Both end in \z, since $ would also match before a line break at the end.
 # Integer text: optional minus, ASCII digits, optionally a fraction made only of zeros.
-INTEGER_TEXT = r"^-?[0-9]+(\.0+)?$"
+INTEGER_TEXT = r"^-?[0-9]+(\.0+)?\z"
 # A date written exactly as YYYY-MM-DD.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 SECONDS_PER_DAY = 86400
 

@@ -18,11 +18,11 @@ def at(day: str, hour: int = 3) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day, hour, 0, 0, tzinfo=UTC)
 
 
-def raw_line(order_id, date="2024-03-15", status="completed", quantity="2", unit_price="8800",
-             product_id="P001", customer_id="C-0001", customer_name="田中太郎",
-             product_name="ワイヤレスイヤホン", file_name="f.csv", received_at=None):
+def raw_line(order_id, date="2024-09-05", status="completed", quantity="3", unit_price="450",
+             product_id="P005", customer_id="C-717", customer_name="長谷川 凪",
+             product_name="毛糸の靴下", file_name="f.csv", received_at=None):
     return (order_id, customer_id, customer_name, product_id, product_name, quantity, unit_price,
-            date, status, file_name, received_at or at("2024-03-16"))
+            date, status, file_name, received_at or at("2024-09-06"))
 
 
 def raw_feed(spark, lines):
@@ -33,11 +33,12 @@ def orders(spark, rows):
     return spark.createDataFrame(rows, ORDER_SCHEMA)
 
 
-# The five report lines: three completed, one pending, one cancelled.
-FIVE_LINES = [
-    raw_line("ORD-000001", "2024-01-15", "completed", "2", "8800", "P001", "C-0001", "田中", "イヤホン"),
-    raw_line("ORD-000002", "2024-01-20", "completed", "1", "24800", "P002", "C-0002", "鈴木", "ウォッチ"),
-    raw_line("ORD-000003", "2024-02-10", "completed", "1", "8800", "P001", "C-0003", "佐藤", "イヤホン"),
-    raw_line("ORD-000004", "2024-02-15", "pending", "3", "3980", "P003", "C-0004", "伊藤", "バッテリー"),
-    raw_line("ORD-000005", "2024-03-01", "cancelled", "1", "8800", "P001", "C-0005", "渡辺", "イヤホン"),
+# Orders around the turn of months and of a year; each product and month mixes statuses.
+REPORT_LINES = [
+    raw_line("R-1", "2023-11-30", "completed", "3", "1200", "P004", "C-1", "森", "傘"),
+    raw_line("R-2", "2023-12-01", "completed", "1", "1200", "P004", "C-2", "Ito Ltd", "傘"),
+    raw_line("R-3", "2023-12-31", "pending", "2", "450", "P005", "C-1", "森", "靴下"),
+    raw_line("R-4", "2024-01-01", "cancelled", "5", "450", "P005", "C-3", "原", "靴下"),
+    raw_line("R-5", "2023-12-15", "completed", "4", "900", "P002", "C-3", "原", "帽子"),
+    raw_line("R-6", "2023-11-02", "pending", "1", "900", "P002", "C-2", "Ito Ltd", "帽子"),
 ]

@@ -1,14 +1,14 @@
-"""Reports over the five-line fixture: warehouse reports count every status, raw ones only completed."""
+"""Reports over a few worked orders: warehouse reports count every status, raw ones only completed."""
 
 from __future__ import annotations
 
 from akindo.operators import quality, reports, star
 from akindo.schema import DIM_DATE, DIM_PRODUCT, FACT_ORDERS
-from fixtures import FIVE_LINES, raw_feed
+from fixtures import REPORT_LINES, raw_feed
 
 
 def _star(spark):
-    feed = raw_feed(spark, FIVE_LINES)
+    feed = raw_feed(spark, REPORT_LINES)
     staging = quality.valid_rows(feed).drop("file_name", "received_at")
     dim_date = star.insert_dim_date(staging, spark.createDataFrame([], DIM_DATE.schema))
     dim_product = star.upsert_dim_product(staging, spark.createDataFrame([], DIM_PRODUCT.schema))
@@ -22,18 +22,18 @@ def rows(df):
 
 def test_warehouse_reports(spark):
     _, fact, dim_date, dim_product = _star(spark)
-    assert rows(reports.monthly_sales(fact, dim_date)) == [(2024, 1, 42400, 2), (2024, 2, 20740, 2), (2024, 3, 8800, 1)]
+    assert rows(reports.monthly_sales(fact, dim_date)) == [(2023, 11, 4500, 2), (2023, 12, 5700, 3), (2024, 1, 2250, 1)]
     assert rows(reports.product_sales_ranking(fact, dim_product)) == [
-        ("イヤホン", 35200, 4), ("ウォッチ", 24800, 1), ("バッテリー", 11940, 3)
+        ("傘", 4800, 4), ("帽子", 4500, 5), ("靴下", 3150, 7)
     ]
-    assert rows(reports.status_summary(fact)) == [("completed", 3, 51200), ("cancelled", 1, 8800), ("pending", 1, 11940)]
+    assert rows(reports.status_summary(fact)) == [("completed", 3, 8400), ("pending", 2, 1800), ("cancelled", 1, 2250)]
 
 
 def test_raw_reports(spark):
     feed, *_ = _star(spark)
-    assert rows(reports.raw_monthly_sales(feed)) == [(2024, 1, 42400, 2), (2024, 2, 8800, 1)]
-    assert rows(reports.raw_product_sales_ranking(feed)) == [("イヤホン", 26400, 3), ("ウォッチ", 24800, 1)]
-    assert rows(reports.raw_status_summary(feed)) == [("completed", 3, 51200), ("cancelled", 1, 8800), ("pending", 1, 11940)]
+    assert rows(reports.raw_monthly_sales(feed)) == [(2023, 11, 3600, 1), (2023, 12, 4800, 2)]
+    assert rows(reports.raw_product_sales_ranking(feed)) == [("傘", 4800, 4), ("帽子", 3600, 4)]
+    assert rows(reports.raw_status_summary(feed)) == [("completed", 3, 8400), ("pending", 2, 1800), ("cancelled", 1, 2250)]
 
 
 def test_two_ids_with_one_name_give_one_row(spark):

@@ -53,6 +53,9 @@ CASES = [
     (raw_line("A7", product_id=" P002"), ("product_id", "in_set")),
     (raw_line("A8", quantity="abc"), ("quantity", "type")),
     (raw_line("A9", unit_price="1,980"), ("unit_price", "type")),
+    (raw_line("A9b", quantity="5\n"), ("quantity", "type")),
+    (raw_line("A9c", unit_price="450\r\n"), ("unit_price", "type")),
+    (raw_line("A9d", date="2024-09-05\n"), ("order_date", "type")),
     (raw_line("A10", date="2024-02-30"), ("order_date", "type")),
     (raw_line("A11", date=None), ("order_date", "not_null")),
     (raw_line(None), ("order_id", "not_null")),
@@ -82,7 +85,7 @@ def test_valid_plus_rejected_is_every_line(spark):
     assert valid.count() + quality.rejected_rows(feed).count() == len(lines)
     # Identical lines are both kept, typed, with text untouched.
     a1 = valid.where(F.col("order_id") == "A1").collect()
-    assert len(a1) == 2 and a1[0]["quantity"] == 2 and a1[0]["order_date"] == dt.date(2024, 3, 15)
+    assert len(a1) == 2 and a1[0]["quantity"] == 3 and a1[0]["order_date"] == dt.date(2024, 9, 5)
 
 
 def test_allowed_products_are_a_parameter(spark):
