@@ -27,6 +27,8 @@ SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words kept per task; longer ones are encoded each time.
 _CACHED_WORDS, _CACHED_LENGTH = 300_000, 64
+# Checked pairs of pieces kept per task; words are mostly new, but made of known pairs.
+_CACHED_PAIRS = 500_000
 _NORMAL, _CONTROL, _BYTE = 1, 3, 6
 
 
@@ -134,6 +136,7 @@ class Encoder(dict):
         """All ids of a text with begin and end, packed."""
         if len(self) > _CACHED_WORDS:
             self.clear()
+        if len(self.fits) > _CACHED_PAIRS:
             self.fits.clear()
         marked = SPACE + text.replace(" ", SPACE) if text else ""
         return b"".join((self.model.begin.to_bytes(4, "little"), *map(self.__getitem__, _WORD.findall(marked)), self.model.end.to_bytes(4, "little")))
