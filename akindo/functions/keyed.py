@@ -12,41 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A side with at most this many rows may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def sized(df: DataFrame, rows: int | None) -> DataFrame:
-    """``df`` marked for broadcast when its known row count is small enough.
-
-    The caller passes a row count it has already measured; without one the
-    frame is returned as is and the planner decides from its statistics.
-    """
-    if rows is not None and rows <= BROADCAST_ROW_LIMIT:
-        return F.broadcast(df)
-    return df
-
-
-def upsert(
-    target: DataFrame,
-    source: DataFrame,
-    key: str | Sequence[str],
-    source_rows: int | None = None,
-) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Rows of ``source`` replace the ``target`` rows with the same key; new keys are added.
 
     ``source`` must hold each key once. Target rows whose key is absent from
-    the source stay as they are. When ``source_rows`` shows the source is
-    small, its keys are broadcast so the target is never shuffled.
+    the source stay as they are.
     """
     keys = _keys(key)
     cols = target.columns
     src = source.select(*cols)
-    kept = target.join(sized(src.select(*keys), source_rows), keys, "left_anti")
+    kept = target.join(src.select(*keys), keys, "left_anti")
     return kept.unionByName(src)
 
 
@@ -130,32 +109,26 @@ def insert_if_absent_flagged(target: DataFrame, source: DataFrame, key: str | Se
     )
 
 
-def upsert_small_flagged(
-    target: DataFrame,
-    source: DataFrame,
-    key: str | Sequence[str],
-    source_rows: int | None,
-) -> DataFrame:
-    """``upsert_flagged`` for a source whose measured size allows a broadcast.
+def upsert_few_flagged(target: DataFrame, source: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """``upsert_flagged`` for a source that is usually much smaller than the target.
 
-    The target is read once in full, joined to the broadcast source without
-    a shuffle, and once more for its keys only to find the new ones. Falls
-    back to the shuffled full outer join when the source is not small.
+    Outer joins can't broadcast either side when both may lack a match. Here
+    the target is joined to the source for its updates, and its keys once more
+    to find the new rows, so that the planner may broadcast a source that it
+    knows to be small (persist it first) and leave the target unshuffled.
     """
-    if source_rows is None or source_rows > BROADCAST_ROW_LIMIT:
-        return upsert_flagged(target, source, key)
     keys = _keys(key)
     cols = target.columns
     others = [c for c in cols if c not in keys]
     src = source.select(*cols)
     t = target.select(*cols).alias("t")
-    s = F.broadcast(src.withColumn("_present", F.lit(True))).alias("s")
+    s = src.withColumn("_present", F.lit(True)).alias("s")
     cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
     take = F.col("s._present").isNotNull()
     updated = t.join(s, cond, "left").select(
         *[F.when(take, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols],
         (take & ~same_values("t", "s", others)).alias(CHANGED),
     )
-    hits = target.select(*keys).join(F.broadcast(src.select(*keys)), keys, "left_semi")
-    inserts = src.join(F.broadcast(hits), keys, "left_anti").withColumn(CHANGED, F.lit(True))
+    hits = target.select(*keys).join(src.select(*keys), keys, "left_semi")
+    inserts = src.join(hits, keys, "left_anti").withColumn(CHANGED, F.lit(True))
     return updated.unionByName(inserts)

@@ -2,8 +2,8 @@
 
 Staging is keyed by ``order_id``: a batch row inserts a new order or
 overwrites every other column of an existing one; nothing is deleted. A
-batch is one delivery day and small next to staging, so once its size is
-measured its keys are broadcast and staging is scanned without a shuffle.
+batch is one delivery day and small next to staging. Persist it before the
+merge: the planner then knows its size, and broadcasts its keys if they are few.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from akindo.functions.keyed import same_values, sized, upsert
+from akindo.functions.keyed import same_values, upsert
 from akindo.operators.quality import VALIDATED_BATCH_CTE
 from akindo.schema import ORDER_COLUMNS
 
@@ -20,21 +20,20 @@ UPDATE = "update"
 UNCHANGED = "unchanged"
 
 
-def upsert_orders(staging: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
+def upsert_orders(staging: DataFrame, batch: DataFrame) -> DataFrame:
     """Staging after merging ``batch`` (unique ``order_id``) by exact key match."""
-    return upsert(staging, batch.select(*ORDER_COLUMNS), "order_id", batch_rows)
+    return upsert(staging, batch.select(*ORDER_COLUMNS), "order_id")
 
 
-def merge_change_set(staging: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
+def merge_change_set(staging: DataFrame, batch: DataFrame) -> DataFrame:
     """For each batch order: insert (new key), update (a column differs) or unchanged.
 
-    Columns are compared null-safely. The batch side is the build side of
-    the join when its size allows.
+    Columns are compared null-safely.
     """
     others = [c for c in ORDER_COLUMNS if c != "order_id"]
     b = batch.select(*ORDER_COLUMNS).alias("b")
     s = staging.select(*ORDER_COLUMNS).alias("s")
-    joined = sized(b, batch_rows).join(s, F.col("b.order_id") == F.col("s.order_id"), "left")
+    joined = b.join(s, F.col("b.order_id") == F.col("s.order_id"), "left")
     action = (
         F.when(F.col("s.order_id").isNull(), F.lit(INSERT))
         .when(same_values("b", "s", others), F.lit(UNCHANGED))

@@ -21,8 +21,9 @@ The mark then advances through the days in order inside a single Spark
 reaches the driver. With each day's mark known, every line is classified
 (skipped, rejected, loaded) in one pass; the latest loaded line per order
 is upserted into staging once; and because every star table is merged from
-all of staging, loading it once from the final staging gives the state the
-day-by-day runs would have left.
+all of staging, it is loaded once, from the final staging. Day-by-day runs
+leave the same staging and fact; their dimensions may hold more rows, for
+customers and dates that a later correction replaced.
 
 Writes are published in dependency order (logs, staging, dimensions, fact,
 mark). A run that dies part-way leaves the old mark, and running it again
@@ -43,12 +44,11 @@ from akindo.functions.keyed import (
     CHANGED,
     insert_if_absent_flagged,
     latest_per_key,
-    upsert,
+    upsert_few_flagged,
     upsert_flagged,
-    upsert_small_flagged,
 )
 from akindo.functions.parsing import received_between, utc_day
-from akindo.operators.quality import CHECKED_FEED_CTE, check_foreign_keys, checked_lines, over_length, typed_from_checked
+from akindo.operators.quality import CHECKED_FEED_CTE, checked_lines, over_length, typed_from_checked
 from akindo.operators.star import customer_source, date_source, fact_source, product_source
 from akindo.plans.watermarks import mark_value, set_watermark
 from akindo.schema import DEFAULT_JOB, DEFAULT_RULES, ORDER_COLUMNS, WAREHOUSE_TABLES, OrderRules, TableSpec
@@ -62,6 +62,7 @@ LOAD_RUNS = TableSpec(
     "load_runs",
     T.StructType(
         [
+            T.StructField("run_no", T.LongType()),
             T.StructField("receive_day", T.DateType()),
             T.StructField("job_name", T.StringType()),
             T.StructField("status", T.StringType()),
@@ -74,15 +75,15 @@ LOAD_RUNS = TableSpec(
             T.StructField("mark_after", T.DateType()),
         ]
     ),
-    key=("receive_day", "job_name"),
+    key=("run_no", "receive_day", "job_name"),
 )
 
 QUARANTINE = "quarantine"
 FAILURE_CASES = "failure_cases"
+HELD_FACTS = "held_facts"
 
-
-class BatchFailed(RuntimeError):
-    """Raised when a check that guards a publish finds violations."""
+ORDER_DATE = "order_date"
+RECEIVED_AT = "received_at"
 
 
 @dataclass
@@ -194,20 +195,23 @@ def mark_scan(summaries: DataFrame, mark0: dt.date | None) -> DataFrame:
     return days.select(F.inline(F.aggregate("days", init, step)["runs"]))
 
 
-def classify(lines: DataFrame, marks: DataFrame, use_cutoff: bool = True) -> DataFrame:
+def fixed_marks(summaries: DataFrame, since: dt.date | None) -> DataFrame:
+    """``mark_scan`` for a reload: every day skips lines dated on or before ``since``, whatever is stored."""
+    cutoff = F.lit(since).cast("date")
+    failed = F.col("fail_above").isNotNull() & (cutoff.isNull() | (F.col("fail_above") > cutoff))
+    loaded = ~failed & (cutoff.isNull() | (F.col("max_date") > cutoff))
+    return summaries.select(
+        "receive_day", cutoff.alias("mark_before"), failed.alias("failed"), F.when(loaded, F.col("max_date")).alias("mark_after")
+    )
+
+
+def classify(lines: DataFrame, marks: DataFrame) -> DataFrame:
     """Lines with ``_skipped``, ``_extracted``, ``_rejected`` and ``_loadable`` flags.
 
     ``marks`` has one row per receive day, so it is broadcast.
     """
     joined = lines.join(F.broadcast(marks), "receive_day")
-    if use_cutoff:
-        skipped = (
-            F.col("_order_date").isNotNull()
-            & F.col("mark_before").isNotNull()
-            & (F.col("_order_date") <= F.col("mark_before"))
-        )
-    else:
-        skipped = F.lit(False)
+    skipped = F.coalesce(F.col("_order_date") <= F.col("mark_before"), F.lit(False))
     return (
         joined.withColumn("_skipped", skipped)
         .withColumn("_extracted", ~F.col("_skipped"))
@@ -217,7 +221,7 @@ def classify(lines: DataFrame, marks: DataFrame, use_cutoff: bool = True) -> Dat
     )
 
 
-def run_log(classified: DataFrame, job_name: str) -> DataFrame:
+def run_log(classified: DataFrame, job_name: str, run_no: int) -> DataFrame:
     """One row per receive day: its status and line counts, with the mark before and after."""
     agg = classified.groupBy("receive_day", "mark_before", "mark_after", "failed").agg(
         F.count(F.lit(1)).alias("received"),
@@ -230,6 +234,7 @@ def run_log(classified: DataFrame, job_name: str) -> DataFrame:
         F.when(F.col("extracted") == 0, F.lit(EMPTY)).when(F.col("failed"), F.lit(FAILED)).otherwise(F.lit(LOADED))
     )
     return agg.select(
+        F.lit(run_no).cast("long").alias("run_no"),
         "receive_day",
         F.lit(job_name).alias("job_name"),
         status.alias("status"),
@@ -243,12 +248,9 @@ def run_log(classified: DataFrame, job_name: str) -> DataFrame:
     )
 
 
-def quarantine_rows(lines: DataFrame) -> DataFrame:
-    """Every line of the days that breaks a row rule, with its first failing column and check.
-
-    Independent of the mark, so a day's quarantine is the same on every run.
-    """
-    return lines.where(~F.col("_valid")).select(
+def quarantine_rows(classified: DataFrame) -> DataFrame:
+    """Every rejected line with its first failing column and check; skipped lines aren't judged."""
+    return classified.where("_rejected").select(
         "order_id",
         "file_name",
         "received_at",
@@ -297,12 +299,29 @@ def _write_observed(warehouse: Warehouse, name: str, flagged: DataFrame) -> int:
     return int(obs.get.get("changed", 0) or 0)
 
 
+def referenced_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """The fact rows whose customer is in ``dim_customer``; the others are logged and wait.
+
+    Products and dates are merged from the same staging rows just before, so
+    only a customer without any name can be missing. Its orders stay in
+    staging and reach the fact with the first load after it has a name. The
+    distinct ids are compared first; the fact rows are read again only if one is missing.
+    """
+    known = warehouse.read("dim_customer").select("customer_id")
+    missing = facts.select("customer_id").distinct().join(known, "customer_id", "left_anti")
+    if missing.isEmpty():
+        return facts
+    held = facts.join(missing, "customer_id", "left_semi").select(
+        "order_id", "customer_id", "order_date", F.lit("customer_id").alias("failed_column"), F.lit("no_customer_name").alias("check")
+    )
+    warehouse.append_missing(HELD_FACTS, held, "order_id", F.trunc("order_date", "month"))
+    return facts.join(missing, "customer_id", "left_anti")
+
+
 def publish_star(warehouse: Warehouse, staging: DataFrame) -> dict[str, int]:
     """Merge the dimensions, check the fact's references, then merge the fact.
 
-    Returns the rows inserted or changed per table. Raises ``BatchFailed``
-    before the fact is published if a fact row from staging would lack a
-    dimension row.
+    Returns the rows inserted or changed per table.
     """
     changes = {}
     changes["dim_customer"] = _write_observed(
@@ -314,19 +333,25 @@ def publish_star(warehouse: Warehouse, staging: DataFrame) -> dict[str, int]:
     changes["dim_date"] = _write_observed(
         warehouse, "dim_date", insert_if_absent_flagged(warehouse.read("dim_date"), date_source(staging), "date_id")
     )
-    facts = fact_source(staging)
-    orphans = check_foreign_keys(
-        facts, warehouse.read("dim_customer"), warehouse.read("dim_product"), warehouse.read("dim_date")
-    )
-    if not orphans.isEmpty():
-        sample = [tuple(r) for r in orphans.limit(5).collect()]
-        raise BatchFailed(f"fact rows without a dimension row, e.g. {sample}")
+    facts = referenced_facts(warehouse, fact_source(staging))
     changes["fact_orders"] = _write_observed(
         warehouse, "fact_orders", upsert_flagged(warehouse.read("fact_orders"), facts, "order_id")
     )
     return changes
 
 
+def replay_failure_cases(
+    raw: DataFrame,
+    mark: dt.date | None,
+    first_day: dt.date | None = None,
+    last_day: dt.date | None = None,
+    rules: OrderRules = DEFAULT_RULES,
+) -> DataFrame:
+    """What would stop each failing day of a replay that starts with ``mark``; nothing is written."""
+    lines = _lines_for_days(raw, first_day, last_day, rules)
+    return day_failure_cases(classify(lines, mark_scan(day_summaries(lines, rules), mark)), rules)
+
+
 def load_days(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -335,7 +360,8 @@ def load_days(
     last_day: dt.date | None = None,
     job_name: str = DEFAULT_JOB,
     rules: OrderRules = DEFAULT_RULES,
-    use_cutoff: bool = True,
+    since: dt.date | None = None,
+    cursor: str = ORDER_DATE,
 ) -> LoadOutcome:
     """Run the daily load for every UTC receive day in ``[first_day, last_day]``, in order.
 
@@ -343,27 +369,40 @@ def load_days(
     the staging and mark the previous day left; a failed day writes nothing
     and the next day proceeds. The final star schema is loaded once, from the
     final staging, when at least one day loaded.
+
+    ``since`` reloads from an earlier date: it takes the place of the mark on
+    every day, so late orders and corrections that the mark had skipped are
+    loaded. It is compared with the order date or, if ``cursor`` is
+    ``received_at``, with the receive day. The stored mark only moves forward.
     """
+    if cursor not in (ORDER_DATE, RECEIVED_AT):
+        raise ValueError(f"cursor must be {ORDER_DATE} or {RECEIVED_AT}, not {cursor}")
     ensure_tables(warehouse)
     warehouse.specs.setdefault(LOAD_RUNS.name, LOAD_RUNS)
+    warehouse.create_if_absent(LOAD_RUNS)
     mark0 = mark_value(warehouse.read("watermarks"), job_name)
-
-    lines = _lines_for_days(raw, first_day, last_day, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    by_receipt = since is not None and cursor == RECEIVED_AT
+    if by_receipt:
+        first_day = max(first_day or dt.date.min, since + dt.timedelta(days=1))
+
+    lines = _lines_for_days(raw, first_day, last_day, rules)
+    if first_day is not None and first_day == last_day:
+        # One day's lines are few; a replay reads the feed again instead of keeping a copy.
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        marks = mark_scan(day_summaries(lines, rules), mark0).persist(StorageLevel.MEMORY_AND_DISK)
-        classified = classify(lines, marks, use_cutoff)
-        runs = run_log(classified, job_name)
+        summaries = day_summaries(lines, rules)
+        marks = mark_scan(summaries, mark0) if since is None else fixed_marks(summaries, None if by_receipt else since)
+        marks = marks.persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify(lines, marks)
 
-        warehouse.append_new_days(QUARANTINE, quarantine_rows(lines))
+        warehouse.append_missing(QUARANTINE, quarantine_rows(classified), "file_name", F.trunc("receive_day", "month"))
         if not marks.where("failed").isEmpty():
-            warehouse.append_new_days(FAILURE_CASES, day_failure_cases(classified, rules))
-        old_runs = warehouse.read(LOAD_RUNS.name) if warehouse.exists(LOAD_RUNS.name) else spark.createDataFrame([], LOAD_RUNS.schema)
-        runs = warehouse.write(LOAD_RUNS.name, upsert(old_runs, runs, list(LOAD_RUNS.key)))
-        day_runs = runs.where(F.col("job_name") == job_name)
-        if first_day is not None:
-            day_runs = day_runs.where(F.col("receive_day") >= F.lit(first_day))
-        if last_day is not None:
-            day_runs = day_runs.where(F.col("receive_day") <= F.lit(last_day))
+            cases = day_failure_cases(classified, rules)
+            warehouse.append_missing(FAILURE_CASES, cases, "receive_day", F.trunc("receive_day", "month"))
+        old_runs = warehouse.read(LOAD_RUNS.name)
+        run_no = (old_runs.agg(F.max("run_no")).first()[0] or 0) + 1
+        runs = warehouse.write(LOAD_RUNS.name, old_runs.unionByName(run_log(classified, job_name, run_no)))
+        day_runs = runs.where(F.col("run_no") == run_no)
 
         changes: dict[str, int] = {}
         staging = warehouse.read("staging_orders")
@@ -371,14 +410,14 @@ def load_days(
         mark_after = mark0
         if any_loaded:
             source = loadable_orders(classified).persist(StorageLevel.MEMORY_AND_DISK)
-            n = source.count()
-            if n > 0:
-                merged = upsert_small_flagged(staging, source, "order_id", n)
-                changes["staged"] = _write_observed(warehouse, "staging_orders", merged)
+            if source.count() > 0:
+                changes["staged"] = _write_observed(
+                    warehouse, "staging_orders", upsert_few_flagged(staging, source, "order_id")
+                )
                 staging = warehouse.read("staging_orders")
             source.unpersist()
             changes.update(publish_star(warehouse, staging))
-            last = marks.agg(F.max_by("mark_after", "receive_day").alias("m")).first()["m"]
+            last = marks.agg(F.max("mark_after")).first()[0]
             if last is not None and (mark0 is None or last > mark0):
                 warehouse.write(
                     "watermarks", set_watermark(spark, warehouse.read("watermarks"), last, job_name)
@@ -424,7 +463,6 @@ def late_rows_skipped(typed: DataFrame, mark: dt.date | None) -> DataFrame:
 
 
 __all__ = [
-    "BatchFailed",
     "LoadOutcome",
     "classify",
     "day_summaries",

@@ -26,6 +26,7 @@ from akindo.sources.warehouse import Warehouse, new_run_root
 DEFAULT_RUN_DAY = dt.date(2025, 4, 2)
 DEFAULT_SINCE = dt.date(2025, 3, 31)
 REPLAY_FROM = dt.date(2025, 4, 1)
+RELOAD_SINCE = dt.date(2024, 12, 31)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -187,8 +188,8 @@ def upsert_orders(spark: SparkSession, tables_dir: str, run_day: dt.date | str =
     """Merge the validated batch of ``run_day`` into staging and return staging."""
     wh = Warehouse.seeded_from(spark, tables_dir, "upsert-orders")
     batch = validated_batch(raw_feed(spark, tables_dir), as_date(run_day)).cache()
-    n = batch.count()
-    merged = merge.upsert_orders(wh.read("staging_orders"), batch, n)
+    batch.count()
+    merged = merge.upsert_orders(wh.read("staging_orders"), batch)
     out = wh.write("staging_orders", merged)
     batch.unpersist()
     return out
@@ -284,6 +285,20 @@ def initial_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.load_days(spark, wh, raw_feed(spark, tables_dir)).staging
 
 
+def replay_failure_cases(spark: SparkSession, tables_dir: str, first_day: dt.date | str = REPLAY_FROM) -> DataFrame:
+    """The repeated keys and over-long values that stop days of a replay from ``first_day``."""
+    mark = watermarks.mark_value(read_table(spark, tables_dir, "watermarks"), DEFAULT_JOB)
+    return daily.replay_failure_cases(raw_feed(spark, tables_dir), mark, as_date(first_day))
+
+
+def reload_since(
+    spark: SparkSession, tables_dir: str, since: dt.date | str = RELOAD_SINCE, cursor: str = daily.ORDER_DATE
+) -> DataFrame:
+    """Staging after loading the feed again from ``since``, with the late lines that daily runs had skipped."""
+    wh = Warehouse.seeded_from(spark, tables_dir, "reload")
+    return daily.load_days(spark, wh, raw_feed(spark, tables_dir), since=as_date(since), cursor=cursor).staging
+
+
 def late_rows_skipped(spark: SparkSession, tables_dir: str, job_name: str = DEFAULT_JOB) -> DataFrame:
     mark = watermarks.mark_value(read_table(spark, tables_dir, "watermarks"), job_name)
     return daily.late_rows_skipped(feed_scan(spark, tables_dir), mark)
@@ -377,11 +392,11 @@ SELECT * FROM staging_orders WHERE EXISTS (SELECT 1 FROM failing)
 def load_run_log(spark: SparkSession, tables_dir: str, first_day: dt.date | str = REPLAY_FROM) -> DataFrame:
     """Per receive day of a replay from ``first_day``: status, line counts and the mark before and after."""
     wh = Warehouse.seeded_from(spark, tables_dir, "run-log")
-    return daily.load_days(spark, wh, raw_feed(spark, tables_dir), as_date(first_day), None).runs.orderBy("receive_day")
+    return daily.load_days(spark, wh, raw_feed(spark, tables_dir), as_date(first_day), None).runs.drop("run_no").orderBy("receive_day")
 
 
 def daily_quarantine(spark: SparkSession, tables_dir: str, first_day: dt.date | str = REPLAY_FROM) -> DataFrame:
-    """The lines a replay from ``first_day`` quarantined: every rule-breaking line of each receive day."""
+    """The lines a replay from ``first_day`` quarantined: each day's rule-breaking lines, but for those skipped at or before the mark."""
     wh = Warehouse.seeded_from(spark, tables_dir, "quarantine")
     daily.load_days(spark, wh, raw_feed(spark, tables_dir), as_date(first_day), None)
     log = wh.read_log(daily.QUARANTINE)
@@ -393,12 +408,6 @@ def daily_quarantine(spark: SparkSession, tables_dir: str, first_day: dt.date |
     return log.select(*columns)
 
 
-DAILY_QUARANTINE_SQL = quality.CHECKED_FEED_CTE + """
-SELECT order_id, file_name, received_at, split_part(failure, ':', 1) AS failed_column,
-       split_part(failure, ':', 2) AS "check", receive_day
-FROM checked WHERE failure IS NOT NULL AND receive_day >= DATE '2025-04-01'
-"""
-
 # The six warehouse tables as stored, one row per column, with Spark type names.
 ENSURE_TABLES_SQL = """
 SELECT table_name, column_name,

@@ -36,7 +36,7 @@ def set_watermark(
 ) -> DataFrame:
     """Watermarks with ``job_name`` set to ``loaded_at``, even if earlier; other jobs unchanged."""
     row = spark.createDataFrame([(job_name, loaded_at)], WATERMARKS.schema)
-    return upsert(watermarks, row, "job_name", source_rows=1)
+    return upsert(watermarks, row, "job_name")
 
 
 def advance_watermark(
@@ -55,7 +55,7 @@ def advance_watermark(
         .where(F.col("last_loaded_at").isNotNull())
         .select(F.lit(job_name).alias("job_name"), "last_loaded_at")
     )
-    return upsert(watermarks, latest, "job_name", source_rows=1)
+    return upsert(watermarks, latest, "job_name")
 
 
 # Reference SQL (DuckDB) over ``watermarks`` and the raw feed.

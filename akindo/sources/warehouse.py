@@ -9,7 +9,8 @@ version stays current. Tables may also be *seeded* from existing Parquet
 paths, which are read in place until the first write.
 
 Besides the versioned tables, a warehouse holds append-only logs
-(quarantined lines, failure cases) to which each day is written once.
+(quarantined lines, failure cases) that take each row once, however often a
+load is repeated.
 """
 
 from __future__ import annotations
@@ -174,23 +175,22 @@ class Warehouse:
         self.write(spec.name, self.spark.createDataFrame([], spec.schema))
         return True
 
-    # -- day-partitioned logs -------------------------------------------------
+    # -- partitioned logs -----------------------------------------------------
 
     def log_path(self, name: str) -> str:
         return f"{self.root}/logs/{name}"
 
-    def append_new(self, name: str, df: DataFrame, key_column: str, partition: Column) -> None:
-        """Append to log ``name`` the rows of ``df`` whose ``key_column`` value it lacks.
+    def append_missing(self, name: str, df: DataFrame, key_column: str, partition: Column) -> None:
+        """Append to log ``name`` the rows of ``df`` that it doesn't hold yet, counting repeated rows.
 
-        Each key (a day, a file) is written once: rerunning it adds nothing,
-        so the log stays free of copies without ever rewriting what it holds.
+        ``key_column`` (a day, a file) names the logged rows to compare with.
+        A rerun adds nothing, a later delivery adds its own rows, and a rerun
+        after a write that died half-way adds just the rest.
         """
-        existing = self.read_log(name)
-        if existing is not None:
-            # One row per day or file already logged; the planner broadcasts it
-            # while its measured size allows and shuffles it beyond that.
-            seen = existing.select(key_column).distinct()
-            df = df.join(seen, key_column, "left_anti")
+        logged = self.read_log(name)
+        if logged is not None:
+            same_keys = logged.join(df.select(key_column).distinct(), key_column, "left_semi")
+            df = df.exceptAll(same_keys.select(*df.columns))
         if df.isEmpty():
             return
         (
@@ -200,11 +200,6 @@ class Warehouse:
             .parquet(self.log_path(name))
         )
 
-    def append_new_days(self, name: str, df: DataFrame, day_column: str = "receive_day") -> None:
-        """``append_new`` keyed by day; the log is partitioned by month, which keeps
-        the number of folders small over long histories."""
-        self.append_new(name, df, day_column, F.trunc(F.col(day_column), "month"))
-
     def read_log(self, name: str) -> DataFrame | None:
         path = self.log_path(name)
         if not self._fs.exists(path):

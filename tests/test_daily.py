@@ -11,6 +11,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from akindo.plans import daily
 from akindo.schema import ORDER_COLUMNS, STAGING, WATERMARKS
@@ -166,6 +167,79 @@ def test_running_a_day_twice_changes_nothing(spark, tmp_path):
     assert second.metrics()["valid"] == 0
 
 
+def _log(wh, name, *columns):
+    return sorted(tuple(r) for r in wh.read_log(name).select(*columns).collect())
+
+
+def test_only_lines_that_a_run_rejects_are_quarantined(spark, tmp_path):
+    wh = _warehouse(spark, tmp_path)
+    out = daily.load_days(spark, wh, raw_feed(spark, LINES))
+    assert _log(wh, daily.QUARANTINE, "order_id", "failed_column") == [("O3", "status"), ("O5", "order_date"), ("O9", "quantity")]
+    assert out.metrics()["rejected"] == 3
+
+
+def test_a_later_file_of_the_day_adds_its_rejects(spark, tmp_path):
+    day = dt.date(2025, 4, 2)
+    wh = _warehouse(spark, tmp_path)
+    # Made-up bad lines; BAD1 comes twice in its file and counts twice.
+    first = [
+        raw_line("GOOD", "2025-04-01", received_at=at("2025-04-02")),
+        raw_line("OLD", "2025-03-01", quantity="x", received_at=at("2025-04-02")),
+        raw_line("BAD1", "2025-04-02", quantity="x", received_at=at("2025-04-02")),
+        raw_line("BAD1", "2025-04-02", quantity="x", received_at=at("2025-04-02")),
+    ]
+    daily.incremental_etl(spark, wh, raw_feed(spark, first), day)
+    assert _log(wh, daily.QUARANTINE, "order_id") == [("BAD1",), ("BAD1",)]
+    both = raw_feed(spark, [*first, raw_line("BAD2", "2025-04-02", status="?", file_name="late.csv", received_at=at("2025-04-02", 20))])
+    for _ in range(2):
+        daily.incremental_etl(spark, wh, both, day)
+        assert _log(wh, daily.QUARANTINE, "order_id") == [("BAD1",), ("BAD1",), ("BAD2",)]
+    runs = sorted((r["run_no"], r["status"], r["valid"]) for r in wh.read("load_runs").collect())
+    assert runs == [(1, "loaded", 1), (2, "loaded", 0), (3, "loaded", 0)]
+
+
+def test_a_half_written_log_is_completed(spark, tmp_path):
+    wh = _warehouse(spark, tmp_path)
+    rows = spark.createDataFrame([("a.csv", 1), ("a.csv", 1), ("a.csv", 2), ("b.csv", 1)], "file_name string, n int")
+    one = F.lit("all")
+    wh.append_missing("notes", rows.where("n = 1").limit(1), "file_name", one)
+    wh.append_missing("notes", rows, "file_name", one)
+    wh.append_missing("notes", rows, "file_name", one)
+    assert _log(wh, "notes", "file_name", "n") == [("a.csv", 1), ("a.csv", 1), ("a.csv", 2), ("b.csv", 1)]
+
+
+def test_reload_from_an_earlier_date_loads_late_corrections(spark, tmp_path):
+    wh = _warehouse(spark, tmp_path)
+    feed = raw_feed(spark, LINES[:5])
+    daily.load_days(spark, wh, feed)
+    assert "O4" not in _staging(wh.read("staging_orders"))
+    out = daily.load_days(spark, wh, feed, since=dt.date(2025, 3, 19))
+    assert set(_staging(out.staging)) == {"O0", "O1", "O2", "O4", "O6"}
+    assert out.mark_after == dt.date(2025, 4, 1)
+    # By receive day, nothing that landed on or before the date is read again.
+    late = raw_feed(spark, [*LINES[:5], raw_line("O0", "2025-02-01", "cancelled", received_at=at("2025-04-03"))])
+    out = daily.load_days(spark, wh, late, since=dt.date(2025, 4, 2), cursor="received_at")
+    assert [r["receive_day"] for r in out.runs.collect()] == [dt.date(2025, 4, 3)]
+    assert _staging(out.staging)["O0"][-1] == "cancelled"
+    assert out.mark_after == dt.date(2025, 4, 1)
+
+
+def test_failure_cases_of_a_replay(spark):
+    cases = daily.replay_failure_cases(raw_feed(spark, LINES), MARK)
+    got = [(r["receive_day"], r["column"], r["check"], r["failure_case"], r["n_rows"]) for r in cases.collect()]
+    assert got == [(dt.date(2025, 4, 4), "order_id", "unique", "O7", 2)]
+
+
+def test_a_customer_without_a_name_does_not_stop_the_load(spark, tmp_path):
+    wh = _warehouse(spark, tmp_path)
+    nameless = ("N1", "C-0", None, "P001", "p", 1, 100, dt.date(2025, 3, 2), "completed")
+    wh.write("staging_orders", orders(spark, [*START, nameless]))
+    daily.incremental_etl(spark, wh, raw_feed(spark, LINES), dt.date(2025, 4, 2))
+    assert {r["order_id"] for r in wh.read("fact_orders").collect()} == {"O0", "O1", "O2", "O6"}
+    assert _log(wh, daily.HELD_FACTS, "order_id", "check") == [("N1", "no_customer_name")]
+    assert _staging(wh.read("staging_orders"))["N1"] == nameless
+
+
 def test_metrics_add_up(spark, tmp_path):
     wh = _warehouse(spark, tmp_path)
     m = daily.incremental_etl(spark, wh, raw_feed(spark, LINES), dt.date(2025, 4, 2)).metrics()

@@ -43,11 +43,12 @@ def test_extract_prefilters_text_at_the_scan(spark, small_dir):
     assert "GreaterThan(order_date,2025-03-31)" in text
 
 
-def test_batch_merge_broadcasts_the_measured_batch(spark, small_dir):
+def test_batch_merge_broadcasts_a_small_persisted_batch(spark, small_dir):
     raw = jobs.raw_feed(spark, small_dir)
-    batch = jobs.validated_batch(raw, dt.date(2025, 4, 2))
+    batch = jobs.validated_batch(raw, dt.date(2025, 4, 2)).persist()
+    batch.count()
     staging = jobs.read_table(spark, small_dir, "staging_orders")
-    text = plan(merge.upsert_orders(staging, batch, batch.count()))
+    text = plan(merge.upsert_orders(staging, batch))
     assert "BroadcastHashJoin" in text and "LeftAnti" in text
 
 
