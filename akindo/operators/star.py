@@ -60,8 +60,8 @@ def upsert_dim_customer(staging: DataFrame, dim_customer: DataFrame) -> DataFram
 
 
 def product_source(staging: DataFrame) -> DataFrame:
-    """One row per product in staging: name and price together from its latest row."""
-    known = staging.where(F.col("product_id").isNotNull())
+    """One row per product in staging: name and price together from its latest row that has both."""
+    known = staging.dropna(subset=["product_id", "product_name", "unit_price"])
     return latest_per_key(known, "product_id", _LATEST, ["product_name", "unit_price"])
 
 
@@ -138,7 +138,7 @@ WITH src AS (
   SELECT product_id, product_name, unit_price FROM (
     SELECT product_id, product_name, unit_price, row_number() OVER (
       PARTITION BY product_id ORDER BY order_date DESC NULLS LAST, order_id DESC NULLS LAST) AS rn
-    FROM staging_orders WHERE product_id IS NOT NULL
+    FROM staging_orders WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND unit_price IS NOT NULL
   ) WHERE rn = 1
 )
 SELECT product_id, product_name, unit_price FROM dim_product d

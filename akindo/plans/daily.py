@@ -42,6 +42,7 @@ from pyspark.sql import types as T
 
 from akindo.functions.keyed import (
     CHANGED,
+    insert_if_absent,
     insert_if_absent_flagged,
     latest_per_key,
     upsert_few_flagged,
@@ -300,39 +301,43 @@ def _write_observed(warehouse: Warehouse, name: str, flagged: DataFrame) -> int:
 
 
 def referenced_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """The fact rows whose customer is in ``dim_customer``; the others are logged and wait.
+    """The fact rows whose customer and product are in their dimensions; the others are logged and wait.
 
-    Products and dates are merged from the same staging rows just before, so
-    only a customer without any name can be missing. Its orders stay in
-    staging and reach the fact with the first load after it has a name. The
-    distinct ids are compared first; the fact rows are read again only if one is missing.
+    Dates are merged from the same staging rows just before, so only a
+    customer without any name, or a product without any row that has both name
+    and price, can be missing. Such orders stay in staging and reach the fact
+    with the first load after the dimension has its row. The distinct ids are
+    compared first; the fact rows are read again only if one is missing.
     """
-    known = warehouse.read("dim_customer").select("customer_id")
-    missing = facts.select("customer_id").distinct().join(known, "customer_id", "left_anti")
-    if missing.isEmpty():
-        return facts
-    held = facts.join(missing, "customer_id", "left_semi").select(
-        "order_id", "customer_id", "order_date", F.lit("customer_id").alias("failed_column"), F.lit("no_customer_name").alias("check")
-    )
-    warehouse.append_missing(HELD_FACTS, held, "order_id", F.trunc("order_date", "month"))
-    return facts.join(missing, "customer_id", "left_anti")
+    for table, key, check in (("dim_customer", "customer_id", "no_customer_name"), ("dim_product", "product_id", "no_product_name")):
+        missing = facts.select(key).distinct().join(warehouse.read(table).select(key), key, "left_anti")
+        if missing.isEmpty():
+            continue
+        held = facts.join(missing, key, "left_semi").select(
+            "order_id", "customer_id", "order_date", F.lit(key).alias("failed_column"), F.lit(check).alias("check")
+        )
+        warehouse.append_missing(HELD_FACTS, held, "order_id", F.trunc("order_date", "month"))
+        facts = facts.join(missing, key, "left_anti")
+    return facts
 
 
-def publish_star(warehouse: Warehouse, staging: DataFrame) -> dict[str, int]:
+def publish_star(warehouse: Warehouse, staging: DataFrame, loaded: DataFrame | None = None) -> dict[str, int]:
     """Merge the dimensions, check the fact's references, then merge the fact.
 
+    ``loaded`` holds the lines merged into staging since the last call. A
+    customer, product or date that only a replaced line of them had still gets
+    its dimension row, as if the star had been loaded after every delivery.
     Returns the rows inserted or changed per table.
     """
+    sources = {"dim_customer": customer_source, "dim_product": product_source, "dim_date": date_source}
     changes = {}
-    changes["dim_customer"] = _write_observed(
-        warehouse, "dim_customer", upsert_flagged(warehouse.read("dim_customer"), customer_source(staging), "customer_id")
-    )
-    changes["dim_product"] = _write_observed(
-        warehouse, "dim_product", upsert_flagged(warehouse.read("dim_product"), product_source(staging), "product_id")
-    )
-    changes["dim_date"] = _write_observed(
-        warehouse, "dim_date", insert_if_absent_flagged(warehouse.read("dim_date"), date_source(staging), "date_id")
-    )
+    for name, source_of in sources.items():
+        key = warehouse.specs[name].key[0]
+        source = source_of(staging)
+        if loaded is not None:
+            source = insert_if_absent(source, source_of(loaded), key)
+        merge = insert_if_absent_flagged if name == "dim_date" else upsert_flagged
+        changes[name] = _write_observed(warehouse, name, merge(warehouse.read(name), source, key))
     facts = referenced_facts(warehouse, fact_source(staging))
     changes["fact_orders"] = _write_observed(
         warehouse, "fact_orders", upsert_flagged(warehouse.read("fact_orders"), facts, "order_id")

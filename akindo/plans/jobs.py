@@ -95,7 +95,7 @@ def ensure_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily.ensure_tables(wh)
     rows = []
     for spec in WAREHOUSE_TABLES:
-        stored = wh.read(spec.name).schema
+        stored = wh.stored_schema(spec.name)
         for pos, fld in enumerate(stored.fields, start=1):
             rows.append((spec.name, fld.name, fld.dataType.simpleString(), pos, pos == 1))
     return spark.createDataFrame(
@@ -152,7 +152,21 @@ def failure_cases(spark: SparkSession, tables_dir: str, run_day: dt.date | str =
 
 
 def validate_orders(spark: SparkSession, tables_dir: str, run_day: dt.date | str = DEFAULT_RUN_DAY) -> DataFrame:
-    return validated_batch(raw_feed(spark, tables_dir), as_date(run_day))
+    """The loadable lines of one day's delivery, or none if a repeated key or an over-long value stops it.
+
+    Two reports are written first, so that a stopped delivery can be looked
+    into: ``rejected_lines`` and ``failure_cases``, in a fresh warehouse.
+    """
+    reports_wh = Warehouse.empty(spark, "validate-orders")
+    return validate_delivery(reports_wh, batch_lines(raw_feed(spark, tables_dir), as_date(run_day)))
+
+
+def validate_delivery(warehouse: Warehouse, raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """Write the reports ``rejected_lines`` and ``failure_cases`` of a delivery; return its loadable lines."""
+    warehouse.write("rejected_lines", quality.rejected_rows(raw, rules))
+    valid = quality.valid_rows(raw, rules).select(*ORDER_COLUMNS)
+    stopped = not warehouse.write("failure_cases", quality.failure_cases(quality.valid_rows(raw, rules), rules)).isEmpty()
+    return valid.where(F.lit(False)) if stopped else valid
 
 
 def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# What the reader puts in place of a field without text; no order holds it.
+NULL_MARK = "\ufffe"
+
 
 def raw_feed(df: DataFrame) -> DataFrame:
     """The eleven raw feed columns of ``df``, by name, as text plus the delivery columns."""
@@ -184,8 +187,13 @@ def write_orders_csv(df: DataFrame, path: str, columns: tuple[str, ...] = ORDER_
 
 
 def read_orders_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read order CSV written by ``write_orders_csv`` back by header name into ``schema``."""
-    df = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("enforceSchema", "false").csv(path)
+    """Read order CSV written by ``write_orders_csv`` back by header name into ``schema``.
+
+    A field without any text is null, a quoted empty field is empty text. Spark
+    tells them apart only if nulls have a marker of their own while reading.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("enforceSchema", "false")
+    df = reader.option("nullValue", NULL_MARK).option("emptyValue", "").csv(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -21,6 +21,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from akindo.schema import TABLES, WAREHOUSE_TABLES, TableSpec
 
@@ -152,6 +153,10 @@ class Warehouse:
             return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
         return df
 
+    def stored_schema(self, name: str) -> T.StructType:
+        """The columns of ``name`` as its files hold them, before any cast to the declared types."""
+        return self.spark.read.parquet(self.current_path(name)).schema
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Publish ``df`` as the next version of ``name`` and return the table read back.
 

@@ -13,7 +13,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from akindo.plans import daily
+from akindo.plans import daily, jobs
 from akindo.schema import ORDER_COLUMNS, STAGING, WATERMARKS
 from akindo.sources.warehouse import Warehouse
 from fixtures import at, orders, raw_feed, raw_line
@@ -321,3 +321,32 @@ def test_replays_of_the_test_feeds_match_day_by_day_runs(spark, data_root, which
 
     want_initial, _, _ = replay(lines, [], None)
     assert _staging(jobs.initial_replay(spark, tables_dir)) == want_initial
+
+
+def test_a_product_without_name_or_price_stays_out_of_its_dimension(spark, tmp_path):
+    wh = _warehouse(spark, tmp_path)
+    rows = [
+        ("Q1", "C-1", "甲", "P003", None, 1, 70, dt.date(2025, 3, 2), "completed"),
+        ("Q2", "C-1", "甲", "P004", "箱", 1, 80, dt.date(2025, 3, 1), "completed"),
+        ("Q3", "C-1", "甲", "P004", None, None, None, dt.date(2025, 3, 2), "completed"),
+    ]
+    daily.publish_star(wh, wh.write("staging_orders", orders(spark, rows)))
+    products = {tuple(r) for r in wh.read("dim_product").collect()}
+    assert ("P004", "箱", 80) in products and "P003" not in {p for p, _, _ in products}
+    assert "Q2" in {r["order_id"] for r in wh.read("fact_orders").collect()}
+    assert _log(wh, daily.HELD_FACTS, "order_id", "check") == [("Q1", "no_product_name")]
+
+
+def test_a_stopped_delivery_leaves_both_reports(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "reports"))
+    lines = [raw_line("V1"), raw_line("V1"), raw_line("V2", quantity="0")]
+    assert jobs.validate_delivery(wh, raw_feed(spark, lines)).isEmpty()
+    assert [r["order_id"] for r in wh.read("rejected_lines").collect()] == ["V2"]
+    assert [r["failure_case"] for r in wh.read("failure_cases").collect()] == ["V1"]
+    assert [r["order_id"] for r in jobs.validate_delivery(wh, raw_feed(spark, lines[1:])).collect()] == ["V1"]
+
+
+def test_stored_columns_are_listed_as_the_files_hold_them(spark, tmp_path):
+    spark.createDataFrame([(1, "x")], "job_name int, extra string").write.parquet(str(tmp_path / "watermarks.parquet"))
+    got = [tuple(r)[1:3] for r in jobs.ensure_tables(spark, str(tmp_path)).where("table_name = 'watermarks'").collect()]
+    assert got == [("job_name", "int"), ("extra", "string")]

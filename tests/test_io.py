@@ -16,6 +16,7 @@ ROWS = [
     ("ORD-1", "C-1", '有限会社"西西", 第二倉庫', "P001", "傘, 軽量", 1, 100, dt.date(2024, 3, 15), "completed"),
     ("ORD-2", "C-2", " 田中　太郎 ", "P002", "line\nbreak", 2, 200, dt.date(2024, 3, 16), "pending"),
     ("ORD-3", "C-3", None, "P003", None, None, None, None, "NA"),
+    ("ORD-4", "C-4", "", "P004", None, 1, 1, dt.date(2024, 3, 17), ""),
 ]
 
 
