@@ -130,7 +130,7 @@ def _pack(spec: Windows):
     return run
 
 
-def _spans(rows: np.ndarray, at: np.ndarray, ids: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+def join_windows(rows: np.ndarray, at: np.ndarray, ids: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
     """Join neighbouring windows of one string: rows and at are sorted together."""
     new = np.ones(len(at), dtype=bool)
     new[1:] = (rows[1:] != rows[:-1]) | (at[1:] != at[:-1] + 1)
@@ -139,8 +139,8 @@ def _spans(rows: np.ndarray, at: np.ndarray, ids: np.ndarray, marks: np.ndarray)
     return pa.RecordBatch.from_arrays([pa.array(ids[first]), pa.array(marks[first]), pa.array(at[first]), pa.array(at[last] + 1)], names=["id", "mark", "first", "last"])
 
 
-def _search(spec: Windows):
-    """Read buckets in order of (minimiser, id); say which windows are repeated."""
+def by_fingerprint(spec: Windows):
+    """Read buckets in order of (minimiser, id); say which windows are repeated, by sorting their fingerprints."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Distinct windows so far of the minimiser that the last block ended in.
@@ -175,7 +175,7 @@ def _search(spec: Windows):
                     repeated[order] = many[group]
                     now["again"] = repeated
                 if repeated.any():
-                    yield _spans(now["row"][repeated], now["at"][repeated], now["id"][repeated], now["mark"][repeated])
+                    yield join_windows(now["row"][repeated], now["at"][repeated], now["id"][repeated], now["mark"][repeated])
                 keep = np.sort(order[heads])
                 keep = keep[now["low"][keep] == low[rows.stop - 1]]
                 held = {k: v[keep] for k, v in now.items()}
@@ -184,13 +184,16 @@ def _search(spec: Windows):
     return run
 
 
-def repeated_windows(texts: DataFrame, spec: Windows) -> DataFrame:
-    """(id, mark, spans): for each text of ``keyed`` with repeated windows, [first, last) runs of their positions."""
+def repeated_windows(texts: DataFrame, spec: Windows, search=by_fingerprint) -> DataFrame:
+    """(id, mark, spans): for each text of ``keyed`` with repeated windows, [first, last) runs of their positions.
+
+    ``search`` makes, from ``spec``, the step that finds the repeated windows of the buckets.
+    """
     lows = texts.mapInArrow(_minimisers(spec), "low long, id long, mark long")
     shared = lows.groupBy("low").agg(F.count("*").alias("n")).where("n > 1").select("low")
     wanted = lows.join(shared, "low", "left_semi").groupBy("id", "mark").agg(F.collect_set("low").alias("lows"))
     travelling = texts.join(wanted, ["id", "mark"]).select("id", "mark", "text", "lows").mapInArrow(_pack(spec), _TRAVEL)
-    found = travelling.repartition("low").sortWithinPartitions("low", "id").mapInArrow(_search(spec), "id long, mark long, first long, last long")
+    found = travelling.repartition("low").sortWithinPartitions("low", "id").mapInArrow(search(spec), "id long, mark long, first long, last long")
     return found.groupBy("id", "mark").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
 

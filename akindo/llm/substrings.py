@@ -1,14 +1,79 @@
-"""Remove long byte strings that occur more than once in a corpus."""
+"""Remove long byte strings that occur more than once in a corpus, by sorting suffixes.
+
+Strings that may hold repeats meet in buckets, which Spark's disk-backed
+shuffle delivers in order. A task sorts the suffixes of a block of strings by
+induction; the common prefixes of neighbours show which windows are equal, byte for byte.
+"""
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from akindo.llm.repeats import NO_ID, Windows, covered, keyed, repeated_windows
+from akindo.llm.arrays import BLOCK_BYTES, blocks, text_bytes
+from akindo.llm.repeats import NO_ID, Windows, covered, join_windows, keyed, repeated_windows
+from akindo.llm.suffixes import window_classes
+
+
+def _sorted_block(spec: Windows, rows: pa.RecordBatch) -> tuple[pa.RecordBatch | None, np.ndarray]:
+    """The repeated windows of some strings, and the strings with a window that no string before them has."""
+    data, bounds = text_bytes(rows.column("packed"))
+    size = np.diff(bounds)
+    last = bounds[1:] - spec.length
+    owner = np.repeat(np.arange(len(size)), size)
+    place = np.flatnonzero(np.arange(len(data)) <= last[owner])
+    owner = owner[place]
+    _, head, group, count = np.unique(window_classes(data, spec.length)[place], return_index=True, return_inverse=True, return_counts=True)
+    ids, marks, first, again = (rows.column(k).to_numpy(zero_copy_only=False) for k in ("id", "mark", "first", "again"))
+    known = np.zeros(len(head), dtype=bool)
+    known[group[again.astype(bool)[owner]]] = True
+    repeated = ((count > 1) | known)[group]
+    row, at = owner[repeated], place[repeated] - bounds[owner[repeated]] + first[owner[repeated]]
+    found = join_windows(row, at, ids[row], marks[row]) if len(row) else None
+    return found, np.unique(owner[head])
+
+
+def _by_suffix(spec: Windows, block_bytes: int):
+    """Read buckets in order of their minimisers; say which windows are repeated, by sorting suffixes.
+
+    Strings of the bucket that a block ends in are kept for the next block if
+    they have windows of their own. Blocks grow with what is kept, so that it is sorted few times.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        size = kept = 0
+
+        def settle() -> Iterator[pa.RecordBatch]:
+            nonlocal waiting, size, kept
+            rows = pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+            found, own = _sorted_block(spec, rows)
+            if found is not None:
+                yield found
+            low = rows.column("low").to_numpy()
+            rows = rows.take(pa.array(own[low[own] == low[-1]]))
+            waiting = [rows]
+            size = kept = rows.column("packed").nbytes
+
+        for batch in batches:
+            known = batch.filter(batch.column("packed").is_null())
+            if known.num_rows:
+                yield known.select(["id", "mark", "first", "last"])
+            batch = batch.filter(batch.column("packed").is_valid())
+            for rows, data, _ in blocks(batch.column("packed"), block_bytes):
+                waiting.append(batch.slice(rows.start, rows.stop - rows.start))
+                size += len(data)
+                if size >= kept + max(block_bytes, kept):
+                    yield from settle()
+        if size > kept:
+            yield from settle()
+
+    return run
 
 
 def _cut(length: int):
@@ -29,15 +94,16 @@ def _cut(length: int):
     return run
 
 
-def drop_repeated_substrings(documents: DataFrame, length: int = 400, gram: int = 64) -> DataFrame:
+def drop_repeated_substrings(documents: DataFrame, length: int = 400, gram: int = 64, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the kept bytes.
 
     Each byte goes that a string of ``length`` bytes covers which also starts
     at any other place, in the same document or another; strings never cross
     documents and are judged on the input. Null texts are empty. Kept bytes
     may begin or end inside a character, so they are returned as binary.
+    Tasks sort about ``block_bytes`` of text at a time.
     """
     texts = keyed(documents)
-    found = repeated_windows(texts, Windows(by_words=False, length=length, gram=gram, earlier=False))
+    found = repeated_windows(texts, Windows(by_words=False, length=length, gram=gram, earlier=False), partial(_by_suffix, block_bytes=block_bytes))
     joined = texts.join(found, ["id", "mark"], "left").select("id", "text", "spans")
     return joined.mapInArrow(_cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

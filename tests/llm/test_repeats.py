@@ -76,7 +76,8 @@ def test_both_match_brute_force(spark, seed, batch):
     try:
         got = drop_repeated_passages(documents, window=8, gram=3).drop("kept").collect()
         assert Counter(map(tuple, got)) == passages_by_hand(rows, 8)
-        got = drop_repeated_substrings(documents, length=30, gram=9).drop("kept").collect()
+        # Small blocks, so that repeats also meet across them.
+        got = drop_repeated_substrings(documents, length=30, gram=9, block_bytes=100 * batch).drop("kept").collect()
         assert Counter(map(tuple, got)) == substrings_by_hand(rows, 30)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
