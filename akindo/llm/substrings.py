@@ -15,27 +15,44 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from akindo.llm.arrays import BLOCK_BYTES, blocks, text_bytes
-from akindo.llm.repeats import NO_ID, Windows, covered, join_windows, keyed, repeated_windows
+from akindo.llm.arrays import BLOCK_BYTES, blocks, runs, text_bytes
+from akindo.llm.repeats import NO_ID, Windows, covered, keyed, repeated_windows
 from akindo.llm.suffixes import window_classes
 
 
-def _sorted_block(spec: Windows, rows: pa.RecordBatch) -> tuple[pa.RecordBatch | None, np.ndarray]:
-    """The repeated windows of some strings, and the strings with a window that no string before them has."""
-    data, bounds = text_bytes(rows.column("packed"))
-    size = np.diff(bounds)
-    last = bounds[1:] - spec.length
-    owner = np.repeat(np.arange(len(size)), size)
-    place = np.flatnonzero(np.arange(len(data)) <= last[owner])
-    owner = owner[place]
-    _, head, group, count = np.unique(window_classes(data, spec.length)[place], return_index=True, return_inverse=True, return_counts=True)
+def _sorted_block(spec: Windows, rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The repeated windows of some strings, and the strings with a window that no string before them has.
+
+    Equal strings are sorted as one: all their windows are repeated.
+    """
     ids, marks, first, again = (rows.column(k).to_numpy(zero_copy_only=False) for k in ("id", "mark", "first", "again"))
-    known = np.zeros(len(head), dtype=bool)
-    known[group[again.astype(bool)[owner]]] = True
-    repeated = ((count > 1) | known)[group]
-    row, at = owner[repeated], place[repeated] - bounds[owner[repeated]] + first[owner[repeated]]
-    found = join_windows(row, at, ids[row], marks[row]) if len(row) else None
-    return found, np.unique(owner[head])
+    encoded = rows.column("packed").dictionary_encode()
+    code = encoded.indices.to_numpy()
+    copies = np.bincount(code)
+    whole = copies > 1
+    whole[code[again.astype(bool)]] = True
+
+    data, bounds = text_bytes(encoded.dictionary)
+    owner = np.repeat(np.arange(len(copies)), np.diff(bounds))
+    place = np.flatnonzero(np.arange(len(data)) <= (bounds[1:] - spec.length)[owner])
+    owner, window = owner[place], window_classes(data, spec.length)[place]
+    places = np.bincount(window)
+    places[window[whole[owner]]] = 2
+    start, end = runs(np.bincount(place[places[window] > 1], minlength=len(data)) > 0)
+    holder = np.zeros(len(places), dtype=np.int64)
+    holder[window[::-1]] = owner[::-1]
+    own = np.unique(holder[window])
+
+    # Each run of windows goes to all rows that hold its string.
+    of = np.searchsorted(bounds, start, side="right") - 1
+    times = copies[of]
+    by_code = np.argsort(code, kind="stable")
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    row = by_code[np.repeat((np.cumsum(copies) - copies)[of], times) + nth]
+    shift = first[row]
+    found = [ids[row], marks[row], np.repeat(start - bounds[of], times) + shift, np.repeat(end - bounds[of], times) + shift]
+    earliest = by_code[np.cumsum(copies) - copies]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["id", "mark", "first", "last"]), np.sort(earliest[own])
 
 
 def _by_suffix(spec: Windows, block_bytes: int):
@@ -53,7 +70,7 @@ def _by_suffix(spec: Windows, block_bytes: int):
             nonlocal waiting, size, kept
             rows = pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
             found, own = _sorted_block(spec, rows)
-            if found is not None:
+            if found.num_rows:
                 yield found
             low = rows.column("low").to_numpy()
             rows = rows.take(pa.array(own[low[own] == low[-1]]))
