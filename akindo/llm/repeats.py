@@ -6,10 +6,11 @@ Consecutive windows mostly share their minimiser, so they travel together, as
 one packed string, to the bucket of that minimiser. Equal windows have equal
 minimisers, so each bucket can be searched alone, by sorting its windows.
 
-Only strings whose minimiser occurs at least twice travel. Strings that are
-equal within one Arrow batch are settled before the shuffle and sent once, so
-a passage that a third of the corpus repeats reaches its bucket as a few rows
-per task. A bucket is read as a stream; only its distinct windows are kept.
+Only strings whose minimiser stands in at least two places travel, be it twice
+in one string, as where a text repeats itself. Strings that are equal within
+one Arrow batch are settled before the shuffle and sent once, so a passage that
+a third of the corpus repeats reaches its bucket as a few rows per task. A
+bucket is read as a stream; only its distinct windows are kept.
 """
 
 from __future__ import annotations
@@ -76,13 +77,40 @@ def _super_kmers(spec: Windows, data: np.ndarray, bounds: np.ndarray):
     return owner[first], first - origin[owner[first]], last - first + 1, low[first].view(np.int64), start[first], end[last + spec.length - 1]
 
 
+def _places(spec: Windows, data: np.ndarray, bounds: np.ndarray):
+    """Where minimisers stand: text and minimiser, without the third and later ones of a run."""
+    unit, owner, _, _ = spec.units(data, bounds)
+    n = len(unit) - spec.length + 1
+    if n <= 0:
+        return None
+    grams, width = rolling(unit, spec.gram), spec.length - spec.gram + 1
+    low = sliding_min(grams, width)
+    low[owner[:n] != owner[spec.length - 1 :]] = 0
+    # A gram is a minimiser if it equals the largest minimum of the windows around it.
+    around = np.zeros(len(grams) + width - 1, dtype=np.uint64)
+    around[width - 1 : width - 1 + n] = low
+    at = np.flatnonzero(grams == ~sliding_min(~around, width))
+    owner, low = owner[at], grams[at]
+    few = np.ones(len(at), dtype=bool)
+    few[2:] = (low[2:] != low[1:-1]) | (low[2:] != low[:-2]) | (owner[2:] != owner[:-2])
+    return owner[few], low[few].view(np.int64)
+
+
 def _minimisers(spec: Windows):
+    """(low, id, mark) for each place of a minimiser, or each run if only other documents count."""
+
+    def find(data: np.ndarray, bounds: np.ndarray):
+        if not spec.earlier:
+            return _places(spec, data, bounds)
+        found = _super_kmers(spec, data, bounds)
+        return found and (found[0], found[3])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, marks = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
             for rows, data, bounds in blocks(batch.column(2)):
-                if (found := _super_kmers(spec, data, bounds)) is not None:
-                    owner, low = found[0] + rows.start, found[3]
+                if (found := find(data, bounds)) is not None:
+                    owner, low = found[0] + rows.start, found[1]
                     yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(ids[owner]), pa.array(marks[owner])], names=["low", "id", "mark"])
 
     return run

@@ -25,6 +25,10 @@ def corpus(seed: int) -> list[tuple]:
         rows.append((i * 3 % 61, text))
     rows += [(100 + i, rows[0][1]) for i in range(15)]
     rows += [(200, None), (201, ""), (202, " \n"), (5, "ab c"), (5, rows[3][1]), (5, rows[3][1]), (None, rows[4][1]), (None, None)]
+    # Texts that repeat only themselves, at short and long distances.
+    rows += [(300 + i, t) for i, t in enumerate(["one line of it\n" * 50, "a" * 500, "b" * 31, "xyz" * 11, "a stretch of twenty-6 bytes" * 2 + "a str", "0123456789" * 3 + "q" + "0123456789" * 3])]
+    letters = lambda n: "".join(rng.choices("ghijklmnopqrstuvw", k=n))
+    rows += [(400 + i, (twice := letters(33)) + letters(i) + twice) for i in range(40)]
     rng.shuffle(rows)
     return rows
 
