@@ -1,8 +1,9 @@
 """Find passages of test items in documents, also where they were edited.
 
-Each item has three-word seeds. The rare ones among them mark places in
-documents where the item may stand; there, Smith-Waterman alignment scores
-how much of the item is found in order, with words changed, added or left out.
+Each item has three-word seeds, which mark places in documents where the item
+may stand. There, Smith-Waterman alignment scores how much of the item is found
+in order, with words changed, added or left out. Only places with too few of
+the item's words to reach the wanted score are passed over.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from akindo.llm.arrays import PUNCTUATION, blocks, rolling, text_bytes, words
 SEED = 3
 # Bytes of test items that are held in memory at a time; more are searched for in further rounds.
 ITEM_BYTES = 4 << 20
-# A seed is common if so many times as many documents hold it as the item's median seed.
-COMMON = 4
 
 
 class Items:
@@ -39,19 +38,6 @@ class Items:
         order = np.argsort(self.seed, kind="stable")
         self.seed, self.item, self.offset = self.seed[order], self.item[order], self.offset[order]
 
-    def keep_rare(self, found: dict[int, int]) -> None:
-        """Drop the seeds that far more documents hold than the item's median seed.
-
-        The measure is the item itself, so an item that leaked into many
-        documents keeps its seeds, while common phrases in it go.
-        """
-        count = np.array([found.get(s, 0) for s in self.seed.view(np.int64).tolist()], dtype=np.int64)
-        order = np.lexsort((count, self.item))
-        ends = np.searchsorted(self.item[order], np.arange(len(self.ids) + 1))
-        middle = np.minimum((ends[:-1] + ends[1:]) // 2, max(len(count) - 1, 0))
-        keep = count <= COMMON * np.maximum(count[order][middle], 1)[self.item] if len(count) else slice(None)
-        self.seed, self.item, self.offset = self.seed[keep], self.item[keep], self.offset[keep]
-
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     """Best local alignment: score and the [start, end) words of the passage.
@@ -78,6 +64,12 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return best
 
 
+def highest_score(item: np.ndarray, passage: np.ndarray) -> float:
+    """A bound that no alignment exceeds: words of the item count 1, all others take away a half."""
+    total = np.concatenate(([0.0], np.cumsum(np.where(np.isin(passage, item), 1.0, -0.5))))
+    return float((total - np.minimum.accumulate(total)).max())
+
+
 def _seeds_in(mark: np.ndarray, owner: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Places where a seed stands within one text."""
     gram = rolling(mark, SEED)
@@ -88,22 +80,6 @@ def _seeds_in(mark: np.ndarray, owner: np.ndarray, seeds: np.ndarray) -> np.ndar
     return np.flatnonzero((seeds[near] == gram) & (owner[: len(gram)] == owner[SEED - 1 :]))
 
 
-def _counted(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = np.unique(shared.value.seed)
-        total = np.zeros(len(seeds), dtype=np.int64)
-        for batch in batches:
-            for _, data, bounds in blocks(batch.column(0)):
-                found = words(data, bounds, PUNCTUATION, fold=True)
-                at = _seeds_in(found.mark, found.owner, seeds)
-                pair = np.unique(np.stack((found.owner[at], np.searchsorted(seeds, rolling(found.mark, SEED)[at]))), axis=1) if len(at) else np.zeros((2, 0), np.int64)
-                total += np.bincount(pair[1], minlength=len(seeds))
-        kept = total > 0
-        yield pa.RecordBatch.from_arrays([pa.array(seeds[kept].view(np.int64)), pa.array(total[kept])], names=["seed", "n"])
-
-    return run
-
-
 def _aligned(shared, share: float):
     """(doc_id, item, score, first_word, last_word) for each test item that a text holds."""
 
@@ -134,6 +110,8 @@ def _aligned(shared, share: float):
                             continue
                         reach = begin + slack // 2
                         a, b = max(first, begin - slack), min(last, begin + 2 * slack + len(own))
+                        if highest_score(own, found.mark[a:b]) < share * len(own):
+                            continue
                         score, x, y = align(own, found.mark[a:b])
                         best = max(best, (score, a + x - first, a + y - first))
                     if best[0] >= share * len(own):
@@ -162,17 +140,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -
 
     ``score`` is the alignment's as a share of the item's words: 1 for an
     exact copy, and 0.5, the least that is reported, for one with a third of
-    its words changed. Words are runs of letters and digits, A-Z as a-z. Items
-    of under three words have no seeds and are never found; null texts hold
-    nothing. How rare seeds are is counted over all documents.
+    its words changed. Words are runs of letters and digits, A-Z as a-z. An
+    item is found where three of its words in a row are unchanged, so items of
+    under three words never are; null texts hold nothing.
     """
     context = documents.sparkSession.sparkContext
     chosen = documents.selectExpr("cast(doc_id as long) doc_id", "text")
     found = None
     for items in _item_blocks(benchmark):
-        counts = chosen.select("text").mapInArrow(_counted(context.broadcast(items)), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-        # At most one row for each seed of the block.
-        items.keep_rare({r["seed"]: r["n"] for r in counts.collect()})
         part = chosen.mapInArrow(_aligned(context.broadcast(items), share), "doc_id long, item_id long, score double, first_word long, last_word long")
         found = part if found is None else found.unionByName(part)
     return found

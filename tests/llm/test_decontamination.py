@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from akindo.llm.decontamination import align, drop_leaked, find_leaks
+from akindo.llm.decontamination import align, drop_leaked, find_leaks, highest_score
 
 
 def plain_score(item, passage) -> float:
@@ -26,6 +26,7 @@ def test_alignment():
         score, start, end = align(item, passage)
         assert score == plain_score(item, passage)
         assert score == plain_score(item, passage[start:end])
+        assert score <= highest_score(item, passage)
     assert align(np.arange(5, dtype=np.uint64), np.array([9, 9, 0, 1, 7, 2, 3, 4, 8], dtype=np.uint64)) == (4.5, 2, 8)
 
 
@@ -54,3 +55,12 @@ def test_documents(spark):
     kept = drop_leaked(documents, benchmark)
     assert kept.count() == 400 + 3 and sorted(kept.columns) == sorted(documents.columns)
     assert find_leaks(documents, benchmark.limit(0)).count() == find_leaks(documents.limit(0), benchmark).count() == 0
+
+
+def test_edited_item_in_many_documents(spark):
+    item = [f"w{k}" for k in range(32)]
+    # Every fourth word is changed, so that most seeds are gone.
+    copy = " ".join("other" if k % 4 == 3 else w for k, w in enumerate(item))
+    documents = spark.createDataFrame([(i, f"before {i} {copy} after") for i in range(40)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert sorted(r.doc_id for r in find_leaks(documents, benchmark).collect()) == list(range(40))
