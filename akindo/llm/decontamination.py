@@ -24,11 +24,11 @@ ITEM_BYTES = 4 << 20
 
 
 class Items:
-    """A block of test items: their words as fingerprints, and their seeds."""
+    """A block of test items in small letters: their words as fingerprints, and their seeds."""
 
     def __init__(self, ids: list, texts: list[str]):
         self.ids = ids
-        found = words(*text_bytes(pa.array(texts, pa.string())), PUNCTUATION, fold=True)
+        found = words(*text_bytes(pa.array(texts, pa.string())), PUNCTUATION)
         ends = np.searchsorted(found.owner, np.arange(len(ids) + 1))
         self.words = [found.mark[a:b] for a, b in zip(ends, ends[1:])]
         places = [(rolling(w, SEED), item) for item, w in enumerate(self.words) if len(w) >= SEED]
@@ -99,7 +99,7 @@ def _aligned(shared, share: float):
         for batch in batches:
             out = []
             for rows, data, bounds in blocks(batch.column(1)):
-                found = words(data, bounds, PUNCTUATION, fold=True)
+                found = words(data, bounds, PUNCTUATION)
                 ends = np.searchsorted(found.owner, np.arange(len(bounds)))
                 for (text, item), begins in places(items, found.mark, found.owner).items():
                     own, first, last = items.words[item], int(ends[text]), int(ends[text + 1])
@@ -125,7 +125,7 @@ def _aligned(shared, share: float):
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[Items]:
     ids, texts, size = [], [], 0
-    for row in benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator():
+    for row in benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.lower("text")).distinct().toLocalIterator():
         ids.append(row[0])
         texts.append(row[1])
         size += len(row[1])
@@ -140,12 +140,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -
 
     ``score`` is the alignment's as a share of the item's words: 1 for an
     exact copy, and 0.5, the least that is reported, for one with a third of
-    its words changed. Words are runs of letters and digits, A-Z as a-z. An
-    item is found where three of its words in a row are unchanged, so items of
-    under three words never are; null texts hold nothing.
+    its words changed. Words are runs of letters and digits; capitals
+    count as small letters, in any script. An item is found where three of its
+    words in a row are unchanged, so items of under three words never are; null
+    texts hold nothing.
     """
     context = documents.sparkSession.sparkContext
-    chosen = documents.selectExpr("cast(doc_id as long) doc_id", "text")
+    chosen = documents.selectExpr("cast(doc_id as long) doc_id", "lower(text) text")
     found = None
     for items in _item_blocks(benchmark):
         part = chosen.mapInArrow(_aligned(context.broadcast(items), share), "doc_id long, item_id long, score double, first_word long, last_word long")

@@ -64,3 +64,11 @@ def test_edited_item_in_many_documents(spark):
     documents = spark.createDataFrame([(i, f"before {i} {copy} after") for i in range(40)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     assert sorted(r.doc_id for r in find_leaks(documents, benchmark).collect()) == list(range(40))
+
+
+def test_capitals_of_any_script(spark):
+    texts = ["la canción de mañana está aquí", "où était la forêt brûlée", "где была наша старая школа"]
+    documents = spark.createDataFrame([(i, f"1 {t.upper()} 2") for i, t in enumerate(texts)] + [(i + 3, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, t.title()) for i, t in enumerate(texts)], "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.score) for r in find_leaks(documents, benchmark).collect())
+    assert got == [(i, i % 3, 1.0) for i in range(6)]
