@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from akindo.llm import decontamination, fingerprints, near_duplicates, passages, secrets, shards, substrings, subword, token_counts, toxicity
+from akindo.llm import decontamination, fingerprints, licenses, near_duplicates, passages, secrets, shards, substrings, subword, token_counts, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,8 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
 def piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Greedy word pieces of every document, counted."""
     return token_counts.count_tokens(spark, _table(spark, tables_dir, "documents"), piece_model())
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that every document names, quotes or links to."""
+    return licenses.scan_documents(_table(spark, tables_dir, "documents")).drop("found")
