@@ -7,7 +7,7 @@ One daily run, for the lines received on one UTC day:
 2. stop if nothing is left; lines breaking a row rule go to the quarantine;
 3. if the remaining valid lines repeat a key or hold a value too long to
    store, the day fails and writes nothing;
-4. otherwise upsert them into staging, reload the star schema from all of
+4. otherwise merge them into staging, bring the star schema up to date with
    staging, and move the mark to their largest order date if that is later.
 
 Replaying many days one after another would run several Spark jobs per day.
@@ -36,21 +36,14 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from akindo.functions.keyed import (
-    CHANGED,
-    insert_if_absent,
-    insert_if_absent_flagged,
-    latest_per_key,
-    upsert_few_flagged,
-    upsert_flagged,
-)
+from akindo.functions.keyed import latest_per_key
 from akindo.functions.parsing import received_between, utc_day
 from akindo.operators.quality import CHECKED_FEED_CTE, checked_lines, over_length, typed_from_checked
-from akindo.operators.star import customer_source, date_source, fact_source, product_source
+from akindo.plans.merging import HELD_FACTS, ORDER_DATE, load_orders, publish_star
 from akindo.plans.watermarks import mark_value, set_watermark
 from akindo.schema import DEFAULT_JOB, DEFAULT_RULES, ORDER_COLUMNS, WAREHOUSE_TABLES, OrderRules, TableSpec
 from akindo.sources.warehouse import Warehouse
@@ -81,9 +74,6 @@ LOAD_RUNS = TableSpec(
 
 QUARANTINE = "quarantine"
 FAILURE_CASES = "failure_cases"
-HELD_FACTS = "held_facts"
-
-ORDER_DATE = "order_date"
 RECEIVED_AT = "received_at"
 
 
@@ -289,60 +279,7 @@ def loadable_orders(classified: DataFrame) -> DataFrame:
     return latest_per_key(loadable, "order_id", ("receive_day",), [c for c in ORDER_COLUMNS if c != "order_id"])
 
 
-# -- publishing ----------------------------------------------------------------
-
-
-def _write_observed(warehouse: Warehouse, name: str, flagged: DataFrame) -> int:
-    """Write a change-flagged table and return how many rows were inserted or changed."""
-    obs = Observation(f"changes_{name}")
-    observed = flagged.observe(obs, F.count_if(F.col(CHANGED)).alias("changed"))
-    warehouse.write(name, observed.drop(CHANGED))
-    return int(obs.get.get("changed", 0) or 0)
-
-
-def referenced_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """The fact rows whose customer and product are in their dimensions; the others are logged and wait.
-
-    Dates are merged from the same staging rows just before, so only a
-    customer without any name, or a product without any row that has both name
-    and price, can be missing. Such orders stay in staging and reach the fact
-    with the first load after the dimension has its row. The distinct ids are
-    compared first; the fact rows are read again only if one is missing.
-    """
-    for table, key, check in (("dim_customer", "customer_id", "no_customer_name"), ("dim_product", "product_id", "no_product_name")):
-        missing = facts.select(key).distinct().join(warehouse.read(table).select(key), key, "left_anti")
-        if missing.isEmpty():
-            continue
-        held = facts.join(missing, key, "left_semi").select(
-            "order_id", "customer_id", "order_date", F.lit(key).alias("failed_column"), F.lit(check).alias("check")
-        )
-        warehouse.append_missing(HELD_FACTS, held, "order_id", F.trunc("order_date", "month"))
-        facts = facts.join(missing, key, "left_anti")
-    return facts
-
-
-def publish_star(warehouse: Warehouse, staging: DataFrame, loaded: DataFrame | None = None) -> dict[str, int]:
-    """Merge the dimensions, check the fact's references, then merge the fact.
-
-    ``loaded`` holds the lines merged into staging since the last call. A
-    customer, product or date that only a replaced line of them had still gets
-    its dimension row, as if the star had been loaded after every delivery.
-    Returns the rows inserted or changed per table.
-    """
-    sources = {"dim_customer": customer_source, "dim_product": product_source, "dim_date": date_source}
-    changes = {}
-    for name, source_of in sources.items():
-        key = warehouse.specs[name].key[0]
-        source = source_of(staging)
-        if loaded is not None:
-            source = insert_if_absent(source, source_of(loaded), key)
-        merge = insert_if_absent_flagged if name == "dim_date" else upsert_flagged
-        changes[name] = _write_observed(warehouse, name, merge(warehouse.read(name), source, key))
-    facts = referenced_facts(warehouse, fact_source(staging))
-    changes["fact_orders"] = _write_observed(
-        warehouse, "fact_orders", upsert_flagged(warehouse.read("fact_orders"), facts, "order_id")
-    )
-    return changes
+# -- loading -------------------------------------------------------------------
 
 
 def replay_failure_cases(
@@ -415,13 +352,10 @@ def load_days(
         mark_after = mark0
         if any_loaded:
             source = loadable_orders(classified).persist(StorageLevel.MEMORY_AND_DISK)
-            if source.count() > 0:
-                changes["staged"] = _write_observed(
-                    warehouse, "staging_orders", upsert_few_flagged(staging, source, "order_id")
-                )
-                staging = warehouse.read("staging_orders")
+            source.count()
+            changes = load_orders(warehouse, source)
+            staging = warehouse.read("staging_orders")
             source.unpersist()
-            changes.update(publish_star(warehouse, staging))
             last = marks.agg(F.max("mark_after")).first()[0]
             if last is not None and (mark0 is None or last > mark0):
                 warehouse.write(
@@ -468,6 +402,7 @@ def late_rows_skipped(typed: DataFrame, mark: dt.date | None) -> DataFrame:
 
 
 __all__ = [
+    "HELD_FACTS",
     "LoadOutcome",
     "classify",
     "day_summaries",

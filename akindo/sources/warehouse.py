@@ -8,6 +8,12 @@ write leaves an uncommitted folder that nobody reads, and the previous
 version stays current. Tables may also be *seeded* from existing Parquet
 paths, which are read in place until the first write.
 
+A large table may be stored by calendar month. Its rows then lie in one folder
+per month, and a version is a short list of months and their folders. A write
+that changes a few months adds folders for those and lists the others as they
+are, so it costs what it changes, is as atomic as any other write, and deletes
+nothing that a running query may still read.
+
 Besides the versioned tables, a warehouse holds append-only logs
 (quarantined lines, failure cases) that take each row once, however often a
 load is repeated.
@@ -15,9 +21,10 @@ load is repeated.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +34,13 @@ from akindo.schema import TABLES, WAREHOUSE_TABLES, TableSpec
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
+# The partition column of a table stored by month; rows without a date have no month.
+MONTH = "stored_month"
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
+# What a version of such a table lists.
+_MONTH_LIST = T.StructType([T.StructField("month", T.DateType()), T.StructField("month_folder", T.StringType())])
+
 
 class _FileSystem:
     """The Hadoop file system behind a path, as Spark itself sees it."""
@@ -89,6 +103,8 @@ class Warehouse:
         self.seed = dict(seed or {})
         self.specs = dict(specs)
         self._fs = _FileSystem(spark, self.root)
+        # Versions never change, so the months of each are read once.
+        self._months: dict[str, dict[dt.date | None, str] | None] = {}
 
     @classmethod
     def seeded_from(cls, spark: SparkSession, tables_dir: str, label: str = "run") -> Warehouse:
@@ -147,15 +163,40 @@ class Warehouse:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} does not exist in {self.root}")
+        months = self.months(name)
+        if months is not None:
+            return self._read_months(name, list(months.values()))
         df = self.spark.read.parquet(path)
         spec = self.specs.get(name)
         if spec is not None:
             return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
         return df
 
+    def _read_months(self, name: str, folders: list[str]) -> DataFrame:
+        schema = self.specs[name].schema
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def months(self, name: str) -> dict[dt.date | None, str] | None:
+        """The folder of each month of ``name``, or ``None`` if it isn't stored by month."""
+        path = self.current_path(name)
+        if path is None:
+            return None
+        if path not in self._months:
+            df = self.spark.read.parquet(path)
+            by_month = df.columns == _MONTH_LIST.names
+            self._months[path] = {r["month"]: r["month_folder"] for r in df.collect()} if by_month else None
+        return self._months[path]
+
+    def read_months(self, name: str, months: Collection[dt.date | None]) -> DataFrame:
+        """The rows of ``name`` in the given months; other months' files aren't opened."""
+        stored = self.months(name)
+        if stored is None:
+            raise ValueError(f"table {name} is not stored by month")
+        return self._read_months(name, [folder for month, folder in stored.items() if month in set(months)])
+
     def stored_schema(self, name: str) -> T.StructType:
         """The columns of ``name`` as its files hold them, before any cast to the declared types."""
-        return self.spark.read.parquet(self.current_path(name)).schema
+        return self.spark.read.parquet(*((self.months(name) or {}).values() or [self.current_path(name)])).schema
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Publish ``df`` as the next version of ``name`` and return the table read back.
@@ -163,13 +204,43 @@ class Warehouse:
         ``df`` may be computed from the current version: that version stays
         untouched until the new one is committed.
         """
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
-        path = f"{self._table_dir(name)}/v={nxt:08d}"
         spec = self.specs.get(name)
         if spec is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
-        df.write.mode("errorifexists").parquet(path)
+        self._publish(name, df)
+        return self.read(name)
+
+    def _publish(self, name: str, df: DataFrame) -> None:
+        versions = self._versions(name)
+        nxt = (versions[-1] + 1) if versions else 1
+        df.write.mode("errorifexists").parquet(f"{self._table_dir(name)}/v={nxt:08d}")
+
+    def write_months(
+        self, name: str, df: DataFrame, date_column: str, months: Collection[dt.date | None] | None = None
+    ) -> DataFrame:
+        """Publish ``df`` as the rows of ``months`` of a table stored by month; return the whole table.
+
+        ``df`` replaces all rows of those months, and one without rows leaves the
+        table. The files of all other months stay as they are. Without ``months``,
+        ``df`` replaces the whole table, however that was stored.
+        """
+        kept = {} if months is None else self.months(name)
+        if kept is None:
+            raise ValueError(f"table {name} is not stored by month")
+        kept = {month: folder for month, folder in kept.items() if months is not None and month not in set(months)}
+        fields = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.specs[name].schema.fields]
+        folder = f"{self._table_dir(name)}/months/{uuid.uuid4().hex}"
+        (
+            df.select(*fields, F.trunc(date_column, "month").alias(MONTH))
+            # Few files for each month; a month that is too large for one task is split.
+            .hint("rebalance", MONTH)
+            .write.partitionBy(MONTH)
+            .parquet(folder)
+        )
+        for child in self._fs.children(folder):
+            value = child.removeprefix(f"{MONTH}=")
+            kept[None if value == _NO_MONTH else dt.date.fromisoformat(value)] = f"{folder}/{child}"
+        self._publish(name, self.spark.createDataFrame(list(kept.items()), _MONTH_LIST).coalesce(1))
         return self.read(name)
 
     def create_if_absent(self, spec: TableSpec) -> bool:

@@ -251,19 +251,19 @@ def test_metrics_add_up(spark, tmp_path):
 def test_a_failed_write_is_repaired_by_rerunning(spark, tmp_path, monkeypatch):
     feed = raw_feed(spark, LINES)
     wh = _warehouse(spark, tmp_path)
-    real_write = Warehouse.write
+    real_publish = Warehouse._publish
 
     def broken(self, name, df):
         if name == "fact_orders":
             raise RuntimeError("lost the cluster")
-        return real_write(self, name, df)
+        return real_publish(self, name, df)
 
-    monkeypatch.setattr(Warehouse, "write", broken)
+    monkeypatch.setattr(Warehouse, "_publish", broken)
     try:
         daily.incremental_etl(spark, wh, feed, dt.date(2025, 4, 3))
     except RuntimeError:
         pass
-    monkeypatch.setattr(Warehouse, "write", real_write)
+    monkeypatch.setattr(Warehouse, "_publish", real_publish)
     marks = {r["job_name"]: r["last_loaded_at"] for r in wh.read("watermarks").collect()}
     assert marks["orders_etl"] == MARK
     daily.incremental_etl(spark, wh, feed, dt.date(2025, 4, 3))
