@@ -43,6 +43,7 @@ from pyspark.sql import types as T
 from akindo.functions.keyed import latest_per_key
 from akindo.functions.parsing import received_between, utc_day
 from akindo.operators.quality import CHECKED_FEED_CTE, checked_lines, over_length, typed_from_checked
+from akindo.operators.strict import star_breaches
 from akindo.plans.merging import HELD_FACTS, ORDER_DATE, load_orders, publish_star
 from akindo.plans.watermarks import mark_value, set_watermark
 from akindo.schema import DEFAULT_JOB, DEFAULT_RULES, ORDER_COLUMNS, WAREHOUSE_TABLES, OrderRules, TableSpec
@@ -282,6 +283,18 @@ def loadable_orders(classified: DataFrame) -> DataFrame:
 # -- loading -------------------------------------------------------------------
 
 
+def strict_star_load(warehouse: Warehouse) -> DataFrame:
+    """Load the star schema from staging, unless any row to be written breaks a constraint.
+
+    The breaches are stored as ``star_breaches`` and returned. If there are
+    any, no star table is written.
+    """
+    breaches = warehouse.write("star_breaches", star_breaches(warehouse.read("staging_orders"), warehouse.read("dim_customer")))
+    if breaches.isEmpty():
+        publish_star(warehouse, warehouse.read("staging_orders"))
+    return breaches
+
+
 def replay_failure_cases(
     raw: DataFrame,
     mark: dt.date | None,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from akindo.functions.parsing import as_date, received_on
-from akindo.operators import merge, profiling, quality, reports, star
+from akindo.operators import history, merge, profiling, quality, reports, star, strict
 from akindo.plans import daily, watermarks
 from akindo.schema import DEFAULT_JOB, DEFAULT_RULES, ORDER_COLUMNS, STAGING, WAREHOUSE_TABLES, OrderRules
 from akindo.sources import feed as feed_io
@@ -250,6 +250,17 @@ def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("fact_orders")
 
 
+def strict_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the star schema only if all of staging keeps its constraints; the breaches that stopped it, if any."""
+    return daily.strict_star_load(Warehouse.seeded_from(spark, tables_dir, "strict-star"))
+
+
+def dim_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return the customer dimension that keeps name changes."""
+    wh = Warehouse.seeded_from(spark, tables_dir, "customer-history")
+    return wh.write("dim_customer_history", history.customer_history(wh.read("staging_orders")))
+
+
 def get_watermark(spark: SparkSession, tables_dir: str, job_name: str = DEFAULT_JOB) -> DataFrame:
     return watermarks.get_watermark(read_table(spark, tables_dir, "watermarks"), job_name)
 
@@ -318,6 +329,13 @@ def late_rows_skipped(spark: SparkSession, tables_dir: str, job_name: str = DEFA
     return daily.late_rows_skipped(feed_scan(spark, tables_dir), mark)
 
 
+def staging_lag_by_day(spark: SparkSession, tables_dir: str, job_name: str = DEFAULT_JOB) -> DataFrame:
+    """Orders per day that staging lacks or holds out of date, and whether the cutoff lost them."""
+    mark = watermarks.mark_value(read_table(spark, tables_dir, "watermarks"), job_name)
+    valid = quality.valid_rows(raw_feed(spark, tables_dir))
+    return history.staging_lag_by_day(valid, read_table(spark, tables_dir, "staging_orders"), mark)
+
+
 # -- profiles ---------------------------------------------------------------------------------
 
 
@@ -362,6 +380,16 @@ def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_sales(read_table(spark, tables_dir, "fact_orders"), read_table(spark, tables_dir, "dim_date"))
 
 
+def monthly_sales_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late orders and corrections restated each month's sales."""
+    return history.monthly_sales_as_of(quality.valid_rows(raw_feed(spark, tables_dir)))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat orders by months since the customer's first order."""
+    return history.customer_retention(read_table(spark, tables_dir, "fact_orders"))
+
+
 def product_sales_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.product_sales_ranking(
         read_table(spark, tables_dir, "fact_orders"), read_table(spark, tables_dir, "dim_product")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from akindo.functions.keyed import upsert
+from akindo.functions.keyed import literal_rows, upsert
 from akindo.operators.quality import VALIDATED_BATCH_CTE
 from akindo.schema import DEFAULT_JOB, WATERMARKS
 
@@ -35,7 +35,7 @@ def set_watermark(
     job_name: str = DEFAULT_JOB,
 ) -> DataFrame:
     """Watermarks with ``job_name`` set to ``loaded_at``, even if earlier; other jobs unchanged."""
-    row = spark.createDataFrame([(job_name, loaded_at)], WATERMARKS.schema)
+    row = literal_rows(spark, [(job_name, loaded_at)], WATERMARKS.schema)
     return upsert(watermarks, row, "job_name")
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from akindo.functions.keyed import literal_rows
 from akindo.schema import TABLES, WAREHOUSE_TABLES, TableSpec
 
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -174,7 +175,7 @@ class Warehouse:
 
     def _read_months(self, name: str, folders: list[str]) -> DataFrame:
         schema = self.specs[name].schema
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else literal_rows(self.spark, [], schema)
 
     def months(self, name: str) -> dict[dt.date | None, str] | None:
         """The folder of each month of ``name``, or ``None`` if it isn't stored by month."""
@@ -240,7 +241,7 @@ class Warehouse:
         for child in self._fs.children(folder):
             value = child.removeprefix(f"{MONTH}=")
             kept[None if value == _NO_MONTH else dt.date.fromisoformat(value)] = f"{folder}/{child}"
-        self._publish(name, self.spark.createDataFrame(list(kept.items()), _MONTH_LIST).coalesce(1))
+        self._publish(name, literal_rows(self.spark, list(kept.items()), _MONTH_LIST))
         return self.read(name)
 
     def create_if_absent(self, spec: TableSpec) -> bool:
@@ -248,7 +249,7 @@ class Warehouse:
         if self.exists(spec.name):
             return False
         self.specs.setdefault(spec.name, spec)
-        self.write(spec.name, self.spark.createDataFrame([], spec.schema))
+        self.write(spec.name, literal_rows(self.spark, [], spec.schema))
         return True
 
     # -- partitioned logs -----------------------------------------------------
