@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from akindo.llm.arrays import PUNCTUATION, blocks, rolling, text_bytes, words
@@ -21,6 +21,16 @@ from akindo.llm.arrays import PUNCTUATION, blocks, rolling, text_bytes, words
 SEED = 3
 # Bytes of test items that are held in memory at a time; more are searched for in further rounds.
 ITEM_BYTES = 4 << 20
+# Scripts that are written without spaces: each character counts as a word.
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+
+
+def spaced(text: str) -> Column:
+    """A text in small letters whose words stand apart, whatever its script and punctuation."""
+    small = F.lower(text)
+    apart = F.regexp_replace(F.regexp_replace(small, r"[^\p{L}\p{M}\p{N}]+", " "), f"([{_UNSPACED}])", " $1 ")
+    # Words of plain ASCII are told apart later on.
+    return F.when(small.rlike(r"[^\x00-\x7F]"), apart).otherwise(small)
 
 
 class Items:
@@ -80,42 +90,58 @@ def _seeds_in(mark: np.ndarray, owner: np.ndarray, seeds: np.ndarray) -> np.ndar
     return np.flatnonzero((seeds[near] == gram) & (owner[: len(gram)] == owner[SEED - 1 :]))
 
 
+def _places(items: Items, mark: np.ndarray, owner: np.ndarray) -> dict[tuple[int, int], list[int]]:
+    """For each text and item, where the item would begin."""
+    at = _seeds_in(mark, owner, items.seed)
+    gram = rolling(mark, SEED)[at]
+    low, high = np.searchsorted(items.seed, gram), np.searchsorted(items.seed, gram, side="right")
+    out: dict[tuple[int, int], list[int]] = defaultdict(list)
+    for place, a, b in zip(at.tolist(), low.tolist(), high.tolist()):
+        for k in range(a, b):
+            out[int(owner[place]), int(items.item[k])].append(place - int(items.offset[k]))
+    return out
+
+
+def _held(items: Items, column: pa.Array, share: float) -> Iterator[tuple]:
+    """(row, item_id, score, first_word, last_word) for each test item that a text of the column holds."""
+    for rows, data, bounds in blocks(column):
+        found = words(data, bounds, PUNCTUATION)
+        ends = np.searchsorted(found.owner, np.arange(len(bounds)))
+        for (text, item), begins in _places(items, found.mark, found.owner).items():
+            own, first, last = items.words[item], int(ends[text]), int(ends[text + 1])
+            slack, best, reach = len(own) // 2, (0.0, 0, 0), -1
+            for begin in sorted(begins):
+                # A begin within reach of the last one lies in a passage that was aligned already.
+                if begin <= reach:
+                    continue
+                reach = begin + slack // 2
+                a, b = max(first, begin - slack), min(last, begin + 2 * slack + len(own))
+                if highest_score(own, found.mark[a:b]) < share * len(own):
+                    continue
+                score, x, y = align(own, found.mark[a:b])
+                best = max(best, (score, a + x - first, a + y - first))
+            if best[0] >= share * len(own):
+                yield rows.start + text, items.ids[item], best[0] / len(own), best[1], best[2]
+
+
+def _free_of(shared, share: float):
+    """Keep the rows whose last column, the prepared text, holds no test item, without that column."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(batch.num_rows, dtype=bool)
+            clean[[row for row, *_ in _held(shared.value, batch.columns[-1], share)]] = False
+            yield batch.select(list(range(batch.num_columns - 1))).filter(pa.array(clean))
+
+    return run
+
+
 def _aligned(shared, share: float):
     """(doc_id, item, score, first_word, last_word) for each test item that a text holds."""
 
-    def places(items: Items, mark: np.ndarray, owner: np.ndarray) -> dict[tuple[int, int], list[int]]:
-        """For each text and item, where the item would begin."""
-        at = _seeds_in(mark, owner, items.seed)
-        gram = rolling(mark, SEED)[at]
-        low, high = np.searchsorted(items.seed, gram), np.searchsorted(items.seed, gram, side="right")
-        out: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for place, a, b in zip(at.tolist(), low.tolist(), high.tolist()):
-            for k in range(a, b):
-                out[int(owner[place]), int(items.item[k])].append(place - int(items.offset[k]))
-        return out
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items: Items = shared.value
         for batch in batches:
-            out = []
-            for rows, data, bounds in blocks(batch.column(1)):
-                found = words(data, bounds, PUNCTUATION)
-                ends = np.searchsorted(found.owner, np.arange(len(bounds)))
-                for (text, item), begins in places(items, found.mark, found.owner).items():
-                    own, first, last = items.words[item], int(ends[text]), int(ends[text + 1])
-                    slack, best, reach = len(own) // 2, (0.0, 0, 0), -1
-                    for begin in sorted(begins):
-                        # A begin within reach of the last one lies in a passage that was aligned already.
-                        if begin <= reach:
-                            continue
-                        reach = begin + slack // 2
-                        a, b = max(first, begin - slack), min(last, begin + 2 * slack + len(own))
-                        if highest_score(own, found.mark[a:b]) < share * len(own):
-                            continue
-                        score, x, y = align(own, found.mark[a:b])
-                        best = max(best, (score, a + x - first, a + y - first))
-                    if best[0] >= share * len(own):
-                        out.append((batch.column(0)[rows.start + text].as_py(), items.ids[item], best[0] / len(own), best[1], best[2]))
+            out = [(batch.column(0)[row].as_py(), *found) for row, *found in _held(shared.value, batch.column(1), share)]
             if out:
                 types = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*out), types)], names=["doc_id", "item_id", "score", "first_word", "last_word"])
@@ -125,7 +151,7 @@ def _aligned(shared, share: float):
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[Items]:
     ids, texts, size = [], [], 0
-    for row in benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.lower("text")).distinct().toLocalIterator():
+    for row in benchmark.where("text is not null").select(F.col("item_id").cast("long"), spaced("text").alias("text")).distinct().toLocalIterator():
         ids.append(row[0])
         texts.append(row[1])
         size += len(row[1])
@@ -140,13 +166,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -
 
     ``score`` is the alignment's as a share of the item's words: 1 for an
     exact copy, and 0.5, the least that is reported, for one with a third of
-    its words changed. Words are runs of letters and digits; capitals
-    count as small letters, in any script. An item is found where three of its
+    its words changed. Words are runs of letters and digits, or single characters
+    in scripts without spaces; capitals count as small letters, in any script. An item is found where three of its
     words in a row are unchanged, so items of under three words never are; null
     texts hold nothing.
     """
     context = documents.sparkSession.sparkContext
-    chosen = documents.selectExpr("cast(doc_id as long) doc_id", "lower(text) text")
+    chosen = documents.select(F.col("doc_id").cast("long").alias("doc_id"), spaced("text").alias("text"))
     found = None
     for items in _item_blocks(benchmark):
         part = chosen.mapInArrow(_aligned(context.broadcast(items), share), "doc_id long, item_id long, score double, first_word long, last_word long")
@@ -155,5 +181,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -
 
 
 def drop_leaked(documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
-    """The documents that hold no test item. Rows without a doc_id can't be told apart and stay."""
-    return documents.join(find_leaks(documents, benchmark, share).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that hold no test item. Each row is judged by its own text, whatever its doc_id."""
+    context = documents.sparkSession.sparkContext
+    # Longer than any other name, so it clashes with none.
+    prepared = "_".join([*documents.columns, "spaced"])
+    kept = documents
+    for items in _item_blocks(benchmark):
+        kept = kept.withColumn(prepared, spaced("text")).mapInArrow(_free_of(context.broadcast(items), share), documents.schema)
+    return kept

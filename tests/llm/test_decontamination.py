@@ -53,10 +53,20 @@ def test_documents(spark):
     assert {(r.doc_id, r.item_id) for r in got} == expected
     assert len(got) == len(expected) + 1
     kept = drop_leaked(documents, benchmark)
-    assert kept.count() == 400 + 3 and sorted(kept.columns) == sorted(documents.columns)
+    leaking = {i for i, _ in expected}
+    assert kept.count() == sum(r[0] not in leaking for r in rows) and sorted(kept.columns) == sorted(documents.columns)
     assert find_leaks(documents, benchmark.limit(0)).count() == find_leaks(documents.limit(0), benchmark).count() == 0
 
 
+def test_scripts_without_spaces_and_rows_without_ids(spark):
+    items = ["昨日は雨が降った。今日は晴れている。明日は雪だろう。", "one—two—three—four—five—six—seven—eight"]
+    rows = [(1, f"前書き。{items[0]}後書き。"), (1, "昨日の新聞を読んだ。"), (None, f"so {items[1]} it ends"), (None, "one two and no more")]
+    documents = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, spaced string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert sorted((r.item_id, r.score) for r in find_leaks(documents, benchmark).collect()) == [(0, 1.0), (1, 1.0)]
+    assert sorted(r.text for r in drop_leaked(documents, benchmark).collect()) == sorted([rows[1][1], rows[3][1]])
+
+
 def test_edited_item_in_many_documents(spark):
     item = [f"w{k}" for k in range(32)]
     # Every fourth word is changed, so that most seeds are gone.
