@@ -274,8 +274,10 @@ def connected(links: DataFrame) -> DataFrame:
         seen = now
 
 
-def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id and text_mark, a hash of the text.
+def linked_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id, text_mark (a hash of the text) and class.
+
+    Documents that link, directly or not, share a ``class``; those without words have none.
 
     Two documents link if they share at least ``percent`` in a hundred of
     their distinct ``size``-word n-grams (A-Z as a-z, words cut at ASCII white
@@ -340,14 +342,35 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
 
     known = nodes.select("key", "first.id").join(final, "key").select("key", "head", "id")
     smallest = known.groupBy("head").agg(F.min("id").alias("component"))
-    named = nodes.select("key", "first.id").join(final, "key", "left").join(smallest, "head", "left").select("key", F.coalesce("component", "id").alias("component"))
+    named = nodes.select("key", "first.id").join(final, "key", "left").join(smallest, "head", "left").select("key", F.coalesce("head", "key").alias("class"), F.coalesce("component", "id").alias("component"))
     found = outlines.select("id", "mark", "n", F.when(F.col("n") > 0, F.col("key")).alias("key")).join(named, "key", "left")
-    return found.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), F.col("n").alias("n_shingles"), F.nullif(F.coalesce("component", "id"), F.lit(NO_ID)).alias("component_id"), F.col("mark").alias("text_mark"))
+    return found.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), F.col("n").alias("n_shingles"), F.nullif(F.coalesce("component", "id"), F.lit(NO_ID)).alias("component_id"), F.col("mark").alias("text_mark"), "class")
+
+
+def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``linked_documents`` without the class: doc_id, n_shingles, component_id and text_mark."""
+    return linked_documents(documents, size, percent).drop("class")
 
 
 def keep_one_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that link, directly or not, to one with a smaller doc_id. Rows without a doc_id stay."""
-    groups = group_near_duplicates(documents, size, percent)
-    gone = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_id"), F.col("text_mark").alias("_mark")).distinct()
-    mark = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
-    return documents.join(gone, (documents["doc_id"] == F.col("_id")) & (mark == F.col("_mark")), "left_anti")
+    """One row of each group of documents that link, directly or not; rows without words all stay.
+
+    The smallest doc_id stays, a missing one only if the group has no other, and
+    of texts with the same id that with the smallest hash. Of rows that repeat
+    both id and text, any one stays.
+    """
+    classes = linked_documents(documents, size, percent).where("class is not null")
+    rows = stored(classes.groupBy("class", "doc_id", "text_mark").count(), "classes")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_mark")).alias("first")
+    told = rows.join(rows.groupBy("class").agg(first), "class").select(
+        "doc_id",
+        "text_mark",
+        (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_mark") == F.col("first.text_mark"))).alias("stays"),
+        "count",
+    )
+    told = stored(told.where("not stays or count > 1"), "told").alias("t")
+    every = documents.alias("d")
+    mark = F.xxhash64(F.coalesce(F.col("d.text"), F.lit("")))
+    same = F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & (mark == F.col("t.text_mark"))
+    repeated = every.join(told.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return every.join(told, same, "left_anti").unionByName(repeated)

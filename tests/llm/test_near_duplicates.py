@@ -67,10 +67,20 @@ def test_one_of_each_stays(spark):
     documents = spark.createDataFrame([(*r, 1, 2, "x") for r in rows], SCHEMA)
     kept = keep_one_each(documents)
     assert kept.columns == documents.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 4, 5]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4, 5]
     assert group_near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_repeated_rows_and_ids(spark):
+    first, near = " ".join("abcdefghijklmnopqrstuvwxyz"), " ".join("abcdefghijklmnopqrstuvwxy")
+    rows = [(5, first), (5, first), (7, near), (5, "a text of its own with this id"), (None, "no id at all here now"), (None, "no id at all here now"), (8, None), (8, None)]
+    documents = spark.createDataFrame([(*r, k) for k, r in enumerate(rows)], "doc_id long, text string, _id int")
+    kept = keep_one_each(documents)
+    assert kept.columns == documents.columns
+    want = [(5, rows[3][1]), (5, first), (8, None), (8, None), (None, rows[4][1])]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted(want, key=repr)
+
+
 def test_chains_connect(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     got = {r.key: r.head for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
