@@ -8,8 +8,8 @@ line can be added or taken away without reading the rest. Equal texts have
 equal fingerprints, and the distance between two fingerprints estimates how
 many word sequences differ.
 
-Five counters of twelve bits are packed into each counting number. Differences
-are read back exactly while they stay under 2,048.
+Two counters of thirty bits are packed into each counting number, so a word
+sequence may repeat half a thousand million times before they wrap.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MODULUS = (1 << 60) - 1  # as a bit mask
-_ONES = sum(1 << 12 * k for k in range(5))
-_HASHED, _COUNTING = 4, 24
-_MIDDLE = 2048 * _ONES
+_BITS = 30
+_ONES = 1 | 1 << _BITS
+_HASHED, _COUNTING = 4, 30
+_MIDDLE = _ONES << _BITS - 1
 
 
 def _wrapped(value: Column) -> Column:
@@ -28,19 +29,17 @@ def _wrapped(value: Column) -> Column:
 
 
 def _with_vectors(frame: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the fingerprint of column ``text`` as an array of 28 numbers."""
+    """Add the fingerprint of column ``text`` as an array of 34 numbers."""
     sequences = F.expr(f"flatten(transform(transform(split({text}, '\\n'), p -> split(p, ' ')), w -> transform(w, (x, i) -> xxhash64(x, get(w, i + 1), get(w, i + 2)))))")
     frame = frame.withColumn("_lines", F.split(text, "\n")).withColumn("_near", sequences)
-    frame = frame.withColumn("_far", F.transform("_near", lambda x: F.xxhash64(x)))
     lines = F.expr(f"transform(sequence(1, {_HASHED}), i -> aggregate(_lines, 0L, (a, p) -> (a + (xxhash64(i, p) & {_MODULUS}L)) & {_MODULUS}L))")
-    ups = F.expr(f"transform(sequence(0, {_COUNTING - 1}), i -> aggregate(if(i < 12, _near, _far), 0L, (a, x) -> (a + (shiftrightunsigned(x, i % 12) & {_ONES}L)) & {_MODULUS}L))")
+    ups = F.expr(f"transform(sequence(0, {_COUNTING - 1}), i -> aggregate(_near, 0L, (a, x) -> (a + (shiftrightunsigned(x, i) & {_ONES}L)) & {_MODULUS}L))")
     frame = frame.withColumn("_ups", ups)
     # Each sequence counts 1 up or 1 down in each counter: twice the ups less their number.
     number = F.size("_near").cast("long")
-    shifted = [_wrapped(F.shiftleft(number, 12 * k)) for k in range(5)]
-    downs = _wrapped(shifted[0] + shifted[1] + shifted[2] + shifted[3] + shifted[4])
+    downs = _wrapped(number + F.shiftleft(number, _BITS))
     counts = F.transform("_ups", lambda u: _wrapped(_wrapped(F.shiftleft(u, 1)) + F.lit(_MODULUS + 1) - downs))
-    return frame.withColumn(name, F.concat(lines, counts)).drop("_lines", "_near", "_far", "_ups")
+    return frame.withColumn(name, F.concat(lines, counts)).drop("_lines", "_near", "_ups")
 
 
 def combined(left: Column, right: Column) -> Column:
@@ -58,15 +57,19 @@ def _energy(vector: Column) -> Column:
 
     def squares(x: Column) -> Column:
         moved = _wrapped(x + F.lit(_MIDDLE))
-        each = [F.shiftrightunsigned(moved, 12 * k).bitwiseAND(F.lit(4095)) - F.lit(2048) for k in range(5)]
-        return each[0] * each[0] + each[1] * each[1] + each[2] * each[2] + each[3] * each[3] + each[4] * each[4]
+        low = (moved.bitwiseAND(F.lit((1 << _BITS) - 1)) - F.lit(1 << _BITS - 1)).cast("double")
+        high = (F.shiftrightunsigned(moved, _BITS) - F.lit(1 << _BITS - 1)).cast("double")
+        return low * low + high * high
 
-    return F.aggregate(F.slice(vector, _HASHED + 1, _COUNTING), F.lit(0).cast("long"), lambda a, x: a + squares(x))
+    return F.aggregate(F.slice(vector, _HASHED + 1, _COUNTING), F.lit(0.0), lambda a, x: a + squares(x))
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """From 0 (nothing in common) to 1 (equal), estimated from two fingerprints to about 0.1."""
-    estimate = 1 - _energy(without(left, right)) / F.greatest(_energy(left) + _energy(right), F.lit(1))
+    """From 0 (nothing in common) to 1 (equal), estimated from two fingerprints to about 0.15.
+
+    It compares how often each word sequence occurs: twice the sum of the products of both
+    counts, as a share of the sum of their squares."""
+    estimate = 1 - _energy(without(left, right)) / F.greatest(_energy(left) + _energy(right), F.lit(1.0))
     return F.when(left == right, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), estimate.cast("double")))
 
 

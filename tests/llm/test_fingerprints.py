@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -45,6 +46,28 @@ def test_repeated_and_missing_ids(spark):
     assert alone.near_next == 1.0
 
 
+def test_likeness_follows_the_true_overlap(spark):
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(400)]
+    pairs = []
+    for shared in range(0, 301, 20):
+        pairs.append((" ".join(words[:300]), " ".join(words[300 - shared : 300] + rng.sample(words[300:], 100) + [f"v{k}" for k in range(200 - shared)])))
+    for copies in (100, 1000, 4096, 5000):
+        pairs += [(" ".join(words[:300] + ["again"] * copies), " ".join(words[:300])), (" ".join(["again"] * copies), " ".join(["again"] * (copies // 2)))]
+
+    def counts(text):
+        found = text.split(" ")
+        return Counter(zip(found, [*found[1:], None], [*found[2:], None, None]))
+
+    frame = _with_vectors(_with_vectors(spark.createDataFrame(pairs, "a string, b string"), "a", "av"), "b", "bv")
+    misses = []
+    for r in frame.select("a", "b", likeness(F.col("av"), F.col("bv")).alias("got")).collect():
+        a, b = counts(r.a), counts(r.b)
+        true = 2 * sum(n * b[k] for k, n in a.items()) / sum(n * n for c in (a, b) for n in c.values())
+        misses.append(abs(r.got - true))
+    assert max(misses) < 0.4 and sum(misses) / len(misses) < 0.12
+
+
 def test_lines_add_up_in_any_order(spark):
     frame = spark.createDataFrame([("a b c\nd e\nf", "f\na b c", "d e", "a b c\nf\nd e", "x y z w v\nq")], "whole string, rest string, part string, turned string, other string")
     for name in frame.columns:
