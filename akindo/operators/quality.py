@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from akindo.functions.parsing import parse_int_text, parse_iso_date
-from akindo.schema import DEFAULT_RULES, ORDER_COLUMNS, ORDER_SCHEMA, OrderRules
+from akindo.schema import DEFAULT_RULES, MALFORMED_LINE, ORDER_COLUMNS, ORDER_SCHEMA, OrderRules
 
 # Check names, as reported in rejects and failure cases.
+CELL_COUNT = "cell_count"
 NOT_NULL = "not_null"
 TYPE = "type"
 POSITIVE = "positive"
@@ -66,8 +67,27 @@ def first_failure(rules: OrderRules = DEFAULT_RULES) -> Column:
 
 
 def checked_lines(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
-    """Raw lines with parsed cells and ``_failure`` (null when the line is valid)."""
-    return parsed_columns(raw).withColumn("_failure", first_failure(rules))
+    """Raw lines with parsed cells and ``_failure`` (null when the line is valid).
+
+    A line with too many or too few cells fails as a whole: its cells may stand
+    in the wrong columns, so its date counts as missing.
+    """
+    parsed = parsed_columns(raw)
+    if MALFORMED_LINE not in raw.columns:
+        return parsed.withColumn("_failure", first_failure(rules))
+    whole = F.col(MALFORMED_LINE).isNull()
+    miscounted = F.struct(F.lit("line").alias("failed_column"), F.lit(CELL_COUNT).alias("check"))
+    return parsed.withColumns({
+        "_order_date": F.when(whole, F.col("_order_date")),
+        "_failure": F.when(whole, first_failure(rules)).otherwise(miscounted),
+    })
+
+
+def malformed_lines(checked: DataFrame) -> DataFrame | None:
+    """The lines with too many or too few cells, as text with their file, or ``None`` for a feed that can't have any."""
+    if MALFORMED_LINE not in checked.columns:
+        return None
+    return checked.where(F.col("_failure.check") == CELL_COUNT).select("file_name", "received_at", MALFORMED_LINE)
 
 
 def typed_from_checked(checked: DataFrame, extra: tuple[str, ...] = ("file_name", "received_at")) -> DataFrame:

@@ -42,7 +42,7 @@ from pyspark.sql import types as T
 
 from akindo.functions.keyed import latest_per_key
 from akindo.functions.parsing import received_between, utc_day
-from akindo.operators.quality import CHECKED_FEED_CTE, checked_lines, over_length, typed_from_checked
+from akindo.operators.quality import CHECKED_FEED_CTE, checked_lines, malformed_lines, over_length, typed_from_checked
 from akindo.operators.strict import star_breaches
 from akindo.plans.merging import HELD_FACTS, ORDER_DATE, load_orders, publish_star
 from akindo.plans.watermarks import mark_value, set_watermark
@@ -74,6 +74,7 @@ LOAD_RUNS = TableSpec(
 )
 
 QUARANTINE = "quarantine"
+MALFORMED_LINES = "malformed_lines"
 FAILURE_CASES = "failure_cases"
 RECEIVED_AT = "received_at"
 
@@ -351,6 +352,9 @@ def load_days(
         classified = classify(lines, marks)
 
         warehouse.append_missing(QUARANTINE, quarantine_rows(classified), "file_name", F.trunc("receive_day", "month"))
+        malformed = malformed_lines(classified)
+        if malformed is not None:
+            warehouse.append_missing(MALFORMED_LINES, malformed, "file_name", F.trunc(utc_day("received_at"), "month"))
         if not marks.where("failed").isEmpty():
             cases = day_failure_cases(classified, rules)
             warehouse.append_missing(FAILURE_CASES, cases, "receive_day", F.trunc("receive_day", "month"))

@@ -28,6 +28,9 @@ ORDER_COLUMNS = (
 # Columns the feed carries besides the order: the delivering file and when it landed.
 FEED_META_COLUMNS = ("file_name", "received_at")
 
+# The text of a feed line with too many or too few cells. Only feeds read from files have this column.
+MALFORMED_LINE = "malformed_line"
+
 # Default allowed product ids and the allowed order statuses (exact, case-sensitive).
 DEFAULT_PRODUCTS = ("P001", "P002", "P003", "P004", "P005")
 ORDER_STATUSES = ("completed", "pending", "cancelled")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from akindo.functions.parsing import parse_int_text, parse_iso_date
 from akindo.operators.quality import CHECKED_FEED_CTE
-from akindo.schema import FEED_META_COLUMNS, ORDER_COLUMNS
+from akindo.schema import FEED_META_COLUMNS, MALFORMED_LINE, ORDER_COLUMNS
 
 RAW_COLUMNS = ORDER_COLUMNS + FEED_META_COLUMNS
 
@@ -38,12 +38,16 @@ NULL_MARK = "\ufffe"
 
 
 def raw_feed(df: DataFrame) -> DataFrame:
-    """The eleven raw feed columns of ``df``, by name, as text plus the delivery columns."""
+    """The eleven raw feed columns of ``df``, by name, as text plus the delivery columns.
+
+    Feeds read from files keep ``malformed_line`` as well.
+    """
     missing = [c for c in RAW_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"feed lacks columns {missing}")
     cols = [F.col(c).cast("string").alias(c) for c in ORDER_COLUMNS]
-    return df.select(*cols, F.col("file_name").cast("string"), F.col("received_at").cast("timestamp"))
+    malformed = [MALFORMED_LINE] if MALFORMED_LINE in df.columns else []
+    return df.select(*cols, F.col("file_name").cast("string"), F.col("received_at").cast("timestamp"), *malformed)
 
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -70,19 +74,21 @@ def read_feed_csv(spark: SparkSession, landing: str, multi_line: bool = False) -
     Drops may sit in sub-folders (``inbound/2025/04/01/orders_s00.csv``);
     ``file_name`` is the path under ``landing`` and ``received_at`` the
     file's modification time. No schema is inferred, so every order column
-    stays text; only an empty field is null. Set ``multi_line`` when quoted
+    stays text; only an empty field is null. A line with too many or too few
+    cells is kept as text in ``malformed_line``, which the row rules reject. Set ``multi_line`` when quoted
     values may hold line breaks; it makes each file a single task, so large
     drops read in parallel only without it.
     """
-    df = (
+    reader = (
         spark.read.options(**CSV_OPTIONS)
         .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "false")
         .option("recursiveFileLookup", "true")
-        .csv(landing)
     )
-    return with_delivery(df, landing)
+    # Spark tells malformed lines only if the columns are known beforehand; this reads one header.
+    columns = reader.csv(landing).schema.add(MALFORMED_LINE, "string")
+    return with_delivery(reader.schema(columns).option("columnNameOfCorruptRecord", MALFORMED_LINE).csv(landing), landing)
 
 
 def with_delivery(df: DataFrame, landing: str) -> DataFrame:
@@ -92,6 +98,10 @@ def with_delivery(df: DataFrame, landing: str) -> DataFrame:
         relative_file_name(landing).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
     )
+    if MALFORMED_LINE in df.columns:
+        # Spark counts only the cells of columns that a query needs, so this one refers to them all.
+        malformed = F.col(MALFORMED_LINE).isNotNull() & (F.length(F.concat_ws("", *ORDER_COLUMNS)) >= 0)
+        df = df.withColumn(MALFORMED_LINE, F.when(malformed, F.col(MALFORMED_LINE)))
     return raw_feed(df)
 
 

@@ -6,9 +6,11 @@ import datetime as dt
 
 import pytest
 
-from akindo.schema import ORDER_SCHEMA, STAGING
+from akindo.plans import daily
+from akindo.schema import ORDER_COLUMNS, ORDER_SCHEMA, STAGING
 from akindo.sources import feed
 from akindo.sources.warehouse import Warehouse
+from akindo.streaming import feed_stream
 from fixtures import orders
 
 
@@ -56,6 +58,26 @@ def test_feed_csv_read_by_header_name(spark, tmp_path):
     assert typed["ORD-9"]["order_date"] == dt.date(2024, 3, 15) and typed["ORD-10"]["order_date"] is None
 
 
+def test_lines_with_too_many_or_too_few_cells_are_quarantined_as_text(spark, tmp_path):
+    # Made-up drop: the second and third line have a cell too many and one too few.
+    lines = [
+        ",".join(ORDER_COLUMNS), "A,C1,Ann,P001,cap,1,10,2024-01-02,completed",
+        "B,C1,Ann,P001,cap,1,10,2024-01-02,completed,more", "C,C1,Ann,P001,cap,1,10,2024-01-02", "D,C1,Ann,P001,cap,1,10,2024-01-02,lost",
+    ]
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    (drop / "orders.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    from_files = Warehouse(spark, str(tmp_path / "files"))
+    daily.load_days(spark, from_files, feed.read_feed_csv(spark, str(drop)))
+    streamed = Warehouse(spark, str(tmp_path / "stream"))
+    feed_stream.run_streaming_etl(spark, streamed, feed_stream.read_feed_stream(spark, str(drop)), str(tmp_path / "checkpoint"))
+    for wh, log in ((from_files, daily.QUARANTINE), (streamed, feed_stream.STREAM_QUARANTINE)):
+        assert [r["order_id"] for r in wh.read("staging_orders").collect()] == ["A"]
+        rejects = {(r["order_id"], r["failed_column"], r["check"]) for r in wh.read_log(log).collect()}
+        assert rejects == {("B", "line", "cell_count"), ("C", "line", "cell_count"), ("D", "status", "in_set")}
+        assert sorted(r["malformed_line"] for r in wh.read_log(daily.MALFORMED_LINES).collect()) == lines[2:4]
+
+
 def test_warehouse_versions_and_failed_writes(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     assert not wh.exists("staging_orders")
