@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType) -> DataFrame:
     """A frame of a few known rows, made without Python workers."""
     if not rows:
@@ -121,28 +120,3 @@ def insert_if_absent_flagged(target: DataFrame, source: DataFrame, key: str | Se
     return target.select(*cols, F.lit(False).alias(CHANGED)).unionByName(
         new.select(*cols, F.lit(True).alias(CHANGED))
     )
-
-
-def upsert_few_flagged(target: DataFrame, source: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """``upsert_flagged`` for a source that is usually much smaller than the target.
-
-    Outer joins can't broadcast either side when both may lack a match. Here
-    the target is joined to the source for its updates, and its keys once more
-    to find the new rows, so that the planner may broadcast a source that it
-    knows to be small (persist it first) and leave the target unshuffled.
-    """
-    keys = _keys(key)
-    cols = target.columns
-    others = [c for c in cols if c not in keys]
-    src = source.select(*cols)
-    t = target.select(*cols).alias("t")
-    s = src.withColumn("_present", F.lit(True)).alias("s")
-    cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
-    take = F.col("s._present").isNotNull()
-    updated = t.join(s, cond, "left").select(
-        *[F.when(take, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols],
-        (take & ~same_values("t", "s", others)).alias(CHANGED),
-    )
-    hits = target.select(*keys).join(src.select(*keys), keys, "left_semi")
-    inserts = src.join(hits, keys, "left_anti").withColumn(CHANGED, F.lit(True))
-    return updated.unionByName(inserts)

@@ -20,8 +20,8 @@ The mark then advances through the days in order inside a single Spark
 ``aggregate`` expression over one row per day, so the recurrence never
 reaches the driver. With each day's mark known, every line is classified
 (skipped, rejected, loaded) in one pass; the latest loaded line per order
-is upserted into staging once; and because every star table is merged from
-all of staging, it is loaded once, from the final staging. Day-by-day runs
+is merged into staging once; and because the star schema follows staging's
+state, it is brought up to date once, from the final staging. Day-by-day runs
 leave the same staging and fact; their dimensions may hold more rows, for
 customers and dates that a later correction replaced.
 
