@@ -293,7 +293,10 @@ def linked_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
         nodes = stored(whole.where("n > 0").groupBy("key").agg(F.min(F.struct("id", "mark")).alias("first"), F.first("n").alias("n"), F.first("lead").alias("lead")), "nodes")
         outlines = stored(whole.drop("lead"), "outlines")
     needed = F.expr(f"int(n - ({percent} * n + 99) div 100 + 1)")
-    leads = nodes.select("key", F.col("n").cast("int").alias("n"), F.explode(F.slice("lead", F.lit(1), needed)).alias("gram"))
+    # Sets of n and m n-grams whose first shared one is in place i and j share at most min(n - i, m - j).
+    # That is enough only if the room of each is at least ``percent`` times the size of the other.
+    leads = nodes.select("key", "n", F.posexplode(F.slice("lead", F.lit(1), needed)).alias("place", "gram"))
+    leads = leads.select("key", "gram", F.col("n").cast("int").alias("n"), (100 * F.col("n") - (100 + percent) * F.col("place")).alias("room"))
     repeated = leads.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1").select("gram")
     shared = stored(leads.join(repeated, "gram", "left_semi"), "shared")
 
@@ -313,20 +316,24 @@ def linked_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     def alike(one: str, other: str) -> F.Column:
         return 100 * F.least(one, other) >= percent * F.greatest(one, other)
 
-    pivots = shared.groupBy("gram").agg(F.min(F.struct("key", "n")).alias("pivot"))
+    # The node with the fewest n-grams before the shared one has the least of its own, so it is like the most others.
+    pivots = shared.groupBy("gram").agg(F.max(F.struct(F.col("room") / F.col("n"), "key", "n")).alias("pivot"))
     starred = shared.join(pivots, "gram").where((F.col("key") != F.col("pivot.key")) & alike("n", "pivot.n"))
     # Groups may miss links, which the second step finds; so pivots with little in common are left out here.
     close = starred.groupBy(F.col("key").alias("a"), F.col("pivot.key").alias("b")).agg(F.count("*").alias("both"), F.first(needed).alias("needed")).where("4 * both >= needed")
     pairs = stored(plausible(close.select("a", "b")), "pairs")
     heads = connected(verified(pairs))
 
-    grouped = shared.join(heads, "key", "left").select("gram", "key", "n", F.coalesce("head", "key").alias("head"))
-    mixed = grouped.groupBy("gram").agg(F.min("head").alias("low"), F.max("head").alias("high")).where("low < high").select("gram")
+    grouped = shared.join(heads, "key", "left").select("gram", "key", "n", "room", F.coalesce("head", "key").alias("head"))
+    # Nodes without room for even the smallest set of an n-gram, or too large for the most room, have no partner there.
+    mixed = grouped.groupBy("gram").agg(F.min("head").alias("low"), F.max("head").alias("high"), F.min("n").alias("least"), F.max("room").alias("most_room"))
+    mixed = mixed.where("low < high").select("gram", "least", "most_room")
+    fits = (F.col("room") >= percent * F.col("least")) & (F.col("most_room") >= percent * F.col("n"))
     # Nodes of the smaller group ask the larger one, so a large group never asks many small ones.
     weights = grouped.groupBy("head").agg(F.count("*").alias("weight"))
-    split = stored(grouped.join(mixed, "gram", "left_semi").join(weights, "head"), "split")
-    of_group = split.groupBy("gram", F.col("head").alias("other"), F.col("weight").alias("other_weight")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    fitting = (100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least"))
+    split = stored(grouped.join(mixed, "gram").where(fits).drop("least", "most_room").join(weights, "head"), "split")
+    of_group = split.groupBy("gram", F.col("head").alias("other"), F.col("weight").alias("other_weight")).agg(F.min("n").alias("least"), F.max("room").alias("other_room"))
+    fitting = (F.col("other_room") >= percent * F.col("n")) & (F.col("room") >= percent * F.col("least"))
     asked = stored(split.join(of_group, "gram").where((F.struct("weight", "head") < F.struct("other_weight", "other")) & fitting).select("key", "other").distinct(), "asked")
     inside = split.select(F.col("key"), F.col("head").alias("other")).distinct().join(asked.select("other").distinct(), "other", "left_semi")
     maps = nodes.select("key", "lead").mapInArrow(_mapped, "key long, places binary, bits binary")
@@ -334,8 +341,9 @@ def linked_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     unions = inside.join(maps.select("key", "bits"), "key").groupBy("other").agg(F.bitmap_or_agg("bits").alias("bits"))
     sized = maps.select("key", "places").join(split.select("key", F.col("n").cast("long").alias("n")).distinct(), "key")
     open_ = asked.join(sized, "key").join(unions, "other").select("key", "other", "places", "bits", "n").mapInArrow(_qualifying(percent), "key long, other long")
-    members = split.select("gram", F.col("key").alias("b"), F.col("n").alias("b_n"), F.col("head").alias("other"))
-    opened = open_.join(split.select("gram", "key", "n"), "key").join(members, ["gram", "other"]).where(alike("n", "b_n"))
+    members = split.select("gram", F.col("key").alias("b"), F.col("n").alias("b_n"), F.col("room").alias("b_room"), F.col("head").alias("other"))
+    roomy = (F.col("room") >= percent * F.col("b_n")) & (F.col("b_room") >= percent * F.col("n"))
+    opened = open_.join(split.select("gram", "key", "n", "room"), "key").join(members, ["gram", "other"]).where(roomy)
     further = stored(plausible(opened.select(F.col("key").alias("a"), "b").distinct()), "pairs")
     more = verified(further)
     final = connected(heads.select(F.col("key").alias("a"), F.col("head").alias("b")).unionByName(more)) if more.head(1) else heads
