@@ -156,20 +156,19 @@ def _fetched(size: int, wanted):
 
 
 def sets_of(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(key, grams): the whole sets of the texts that ``wanted`` names by (key, id, mark).
+    """(key, grams): the whole sets of the texts that the stored table ``wanted`` names by (key, id, mark).
 
     A bit map of fixed size says which texts may be wanted, so only those are
     shuffled. Texts that it lets through by chance are dropped in the join.
     """
     slot = F.pmod(F.xxhash64("id", "mark"), F.lit(_SLOTS))
-    wanted = stored(wanted, "wanted")
     parts = wanted.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / _BITS).alias("part")).agg(F.bitmap_construct_agg(F.col("slot") % _BITS).alias("bits"))
     bits = bytearray(_SLOTS // 8)
     for row in parts.toLocalIterator():
         bits[row["part"] * _BITS // 8 : (row["part"] + 1) * _BITS // 8] = row["bits"]
     shared = texts.sparkSession.sparkContext.broadcast(bytes(bits))
     found = texts.select("id", "mark", slot.alias("slot"), "text").mapInArrow(_fetched(size, shared), "id long, mark long, grams binary")
-    return stored(found.dropDuplicates(["id", "mark"]).join(wanted, ["id", "mark"]).select("key", "grams"), "sets")
+    return found.dropDuplicates(["id", "mark"]).join(wanted, ["id", "mark"]).select("key", "grams")
 
 
 def _mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -309,9 +308,11 @@ def linked_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets are similar enough."""
         keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        sets = sets_of(texts, keys.join(nodes.select("key", "first.id", "first.mark"), "key"), size)
-        left, right = (sets.select(F.col("key").alias(k), F.col("grams").alias(f"{k}_grams")) for k in ("a", "b"))
-        return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "a_grams", "b_grams").mapInArrow(_linked(percent), "a long, b long"), "links")
+        named = keys.join(nodes.select("key", "first.id", "first.mark"), "key")
+        with Passing(named, "wanted") as wanted, Passing(sets_of(texts, wanted, size), "sets") as sets:
+            left, right = (sets.select(F.col("key").alias(k), F.col("grams").alias(f"{k}_grams")) for k in ("a", "b"))
+            both = pairs.join(left, "a").join(right, "b").select("a", "b", "a_grams", "b_grams")
+            return stored(both.mapInArrow(_linked(percent), "a long, b long"), "links")
 
     def alike(one: str, other: str) -> F.Column:
         return 100 * F.least(one, other) >= percent * F.greatest(one, other)
