@@ -17,6 +17,8 @@ from akindo.functions.parsing import utc_day
 from akindo.operators.quality import CHECKED_FEED_CTE
 from akindo.schema import ORDER_COLUMNS
 
+PENDING = "pending"
+
 
 def _month(date: Column | str) -> Column:
     return F.trunc(date, "month")
@@ -135,6 +137,91 @@ def staging_lag_by_day(valid: DataFrame, staging: DataFrame, mark: dt.date | Non
     )
 
 
+def pending_backlog(lines: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per day, the orders that are pending at its end: how many, their worth and their age.
+
+    ``lines`` holds every feed line and gives the first and last day; ``valid``
+    holds the valid ones. An order stands as in its latest line; of lines received
+    together, one that isn't pending counts, then the later date, then the larger
+    amount. What each day changes is summed per order date first, so the running
+    sums see one row per pair of days at most.
+    """
+    amount = F.col("quantity").cast("long") * F.col("unit_price").cast("long")
+    version = F.struct("received_at", (F.col("status") != PENDING).alias("settled"), "order_date", amount.alias("amount"))
+    versions = (
+        valid.groupBy("order_id", utc_day("received_at").alias("day"))
+        .agg(F.max(version).alias("now"))
+        .withColumn("before", F.lag("now").over(Window.partitionBy("order_id").orderBy("day")))
+        .withColumn("open", ~F.col("now.settled"))
+        .withColumn("was_open", F.coalesce(~F.col("before.settled"), F.lit(False)))
+        .where("open or was_open")
+    )
+    come = F.struct(F.col("now.order_date").alias("order_date"), F.lit(1).alias("n"), F.col("now.amount").alias("amount"), (~F.col("was_open")).alias("opened"), F.lit(False).alias("closed"))
+    go = F.struct(F.col("before.order_date").alias("order_date"), F.lit(-1).alias("n"), (-F.col("before.amount")).alias("amount"), F.lit(False).alias("opened"), (~F.col("open")).alias("closed"))
+    effects = F.filter(F.array(F.when(F.col("open"), come), F.when(F.col("was_open"), go)), lambda x: x.isNotNull())
+    changes = versions.select("day", F.inline(effects)).groupBy("day", "order_date").agg(
+        F.sum("n").alias("n"), F.sum("amount").alias("amount"), F.count_if("opened").alias("opened"), F.count_if("closed").alias("closed")
+    )
+    moved = changes.groupBy("day").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+
+    bounds = lines.agg(F.min(utc_day("received_at")).alias("first"), F.max(utc_day("received_at")).alias("last"))
+    so_far = Window.partitionBy("order_date").orderBy("day")
+    spans = changes.crossJoin(F.broadcast(bounds)).select(
+        "order_date",
+        "day",
+        F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), "last").alias("until"),
+        F.sum("n").over(so_far).alias("n"),
+        F.sum("amount").over(so_far).alias("amount"),
+    )
+    standing = spans.where("n > 0").select("order_date", "n", "amount", F.explode(F.sequence("day", "until")).alias("day"))
+    open_now = standing.groupBy("day").agg(
+        F.sum("n").alias("open_orders"),
+        F.sum("amount").alias("open_amount"),
+        F.min("order_date").alias("oldest_order_date"),
+        (F.sum(F.col("n") * F.datediff("day", "order_date")) / F.sum("n")).alias("mean_age_days"),
+    )
+    days = bounds.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("day"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("opened", "closed", "open_orders", "open_amount")]
+    return days.join(moved, "day", "left").join(open_now, "day", "left").select("day", *counts, "oldest_order_date", "mean_age_days")
+
+
+def _scored(customers: DataFrame, column: str, score: str) -> DataFrame:
+    """(column, score): 1 to 5 for each distinct whole number, by the share of customers with a smaller one.
+
+    Values are counted in blocks that agree in their first four digits. There are at
+    most some 300,000 blocks, whatever the number of customers; only those are summed
+    in one task, and the values within a block by themselves.
+    """
+    value = F.col(column)
+    step = F.pow(F.lit(10), F.greatest(F.length(F.abs(value).cast("string")) - 4, F.lit(0))).cast("long")
+    counts = customers.groupBy(column).agg(F.count(F.lit(1)).alias("n")).withColumn("block", value - F.pmod(value, step))
+    smaller = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = counts.groupBy("block").agg(F.sum("n").alias("in_block")).select(
+        "block", F.coalesce(F.sum("in_block").over(smaller), F.lit(0)).alias("below"), F.sum("in_block").over(Window.partitionBy()).alias("all")
+    )
+    within = Window.partitionBy("block").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+    worse = F.col("below") + F.coalesce(F.sum("n").over(within), F.lit(0))
+    ranked = counts.join(blocks, "block").withColumn("worse", worse)
+    return ranked.select(column, F.expr("cast(1 + 5 * worse div all as int)").alias(score))
+
+
+def customer_scores(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Each customer's last order, orders and revenue, and a score from 1 to 5 (best) for each of the three.
+
+    A score is 1 plus the whole part of five times the share of customers that
+    are strictly worse, so equal customers score alike. All statuses count.
+    """
+    customers = fact.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"), F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("total_amount")
+    ).withColumn("last_day", F.unix_date("last_order_date").cast("long"))
+    scored = customers
+    for column, score in (("last_day", "recency_score"), ("orders", "frequency_score"), ("total_amount", "monetary_score")):
+        scored = scored.join(_scored(customers, column, score), column)
+    return scored.join(dim_customer.select("customer_id", "customer_name"), "customer_id", "left").select(
+        "customer_id", "customer_name", "last_order_date", "orders", "total_amount", "recency_score", "frequency_score", "monetary_score"
+    )
+
+
 # Reference SQL (DuckDB) over the feed and the warehouse tables. It compares
 # whole states where the functions above work with changes.
 
@@ -200,3 +287,49 @@ SELECT order_date, CAST(count_if(NOT present) AS BIGINT) AS missing, CAST(count_
        coalesce(order_date <= (SELECT max(last_loaded_at) FROM watermarks WHERE job_name = 'orders_etl'), FALSE) AS lost_to_cutoff
 FROM orders WHERE order_id NOT IN (SELECT order_id FROM matching) GROUP BY order_date
 """
+
+CUSTOMER_SCORES_SQL = """
+WITH customers AS (
+  SELECT customer_id, max(order_date) AS last_order_date, CAST(COUNT(*) AS BIGINT) AS orders,
+         CAST(SUM(amount) AS BIGINT) AS total_amount
+  FROM fact_orders GROUP BY 1
+)
+SELECT c.customer_id, d.customer_name, last_order_date, orders, total_amount,
+  CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // COUNT(*) OVER () AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // COUNT(*) OVER () AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY total_amount) - 1) // COUNT(*) OVER () AS INTEGER) AS monetary_score
+FROM customers c LEFT JOIN dim_customer d ON d.customer_id = c.customer_id
+"""
+
+PENDING_BACKLOG_SQL = CHECKED_FEED_CTE + """
+, days AS (
+  SELECT CAST(unnest(generate_series(min(receive_day), max(receive_day), INTERVAL 1 DAY)) AS DATE) AS day FROM checked
+), lines AS (
+  SELECT *, CAST(quantity AS BIGINT) * unit_price AS amount FROM checked WHERE failure IS NULL
+), latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, receive_day
+      ORDER BY received_at DESC, status = 'pending', order_date DESC, amount DESC) AS rn FROM lines)
+  WHERE rn = 1
+), spans AS (
+  SELECT order_id, order_date, amount, status = 'pending' AS is_open, receive_day AS start_day,
+         lead(receive_day) OVER (PARTITION BY order_id ORDER BY receive_day) AS end_day
+  FROM latest
+), standing AS (
+  SELECT day, s.* FROM days JOIN spans s ON is_open AND start_day <= day AND (end_day IS NULL OR day < end_day)
+), flows AS (
+  SELECT day, count_if(NOT EXISTS (SELECT 1 FROM standing b WHERE b.order_id = a.order_id AND b.day = a.day - 1)) AS opened
+  FROM standing a GROUP BY day
+), totals AS (
+  SELECT day, COUNT(*) AS n, SUM(amount) AS amount, min(order_date) AS oldest, SUM(day - order_date) / COUNT(*) AS age
+  FROM standing GROUP BY day
+), joined AS (
+  SELECT d.day, coalesce(f.opened, 0) AS opened, coalesce(t.n, 0) AS n, coalesce(t.amount, 0) AS amount, oldest, age
+  FROM days d LEFT JOIN totals t ON t.day = d.day LEFT JOIN flows f ON f.day = d.day
+)
+SELECT day, CAST(opened AS BIGINT) AS opened,
+       CAST(coalesce(lag(n) OVER (ORDER BY day), 0) + opened - n AS BIGINT) AS closed,
+       CAST(n AS BIGINT) AS open_orders, CAST(amount AS BIGINT) AS open_amount,
+       oldest AS oldest_order_date, CAST(age AS DOUBLE) AS mean_age_days
+FROM joined
+"""

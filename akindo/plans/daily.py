@@ -44,6 +44,7 @@ from akindo.functions.keyed import latest_per_key
 from akindo.functions.parsing import received_between, utc_day
 from akindo.operators.quality import CHECKED_FEED_CTE, checked_lines, malformed_lines, over_length, typed_from_checked
 from akindo.operators.strict import star_breaches
+from akindo.plans.change_feed import FACT_CHANGES, fact_changes
 from akindo.plans.merging import HELD_FACTS, ORDER_DATE, load_orders, publish_star
 from akindo.plans.watermarks import mark_value, set_watermark
 from akindo.schema import DEFAULT_JOB, DEFAULT_RULES, ORDER_COLUMNS, WAREHOUSE_TABLES, OrderRules, TableSpec
@@ -318,6 +319,7 @@ def load_days(
     rules: OrderRules = DEFAULT_RULES,
     since: dt.date | None = None,
     cursor: str = ORDER_DATE,
+    change_feed: bool = False,
 ) -> LoadOutcome:
     """Run the daily load for every UTC receive day in ``[first_day, last_day]``, in order.
 
@@ -330,6 +332,9 @@ def load_days(
     every day, so late orders and corrections that the mark had skipped are
     loaded. It is compared with the order date or, if ``cursor`` is
     ``received_at``, with the receive day. The stored mark only moves forward.
+
+    With ``change_feed``, each day's changes to the fact are added to the log
+    ``fact_changes`` before the fact is written.
     """
     if cursor not in (ORDER_DATE, RECEIVED_AT):
         raise ValueError(f"cursor must be {ORDER_DATE} or {RECEIVED_AT}, not {cursor}")
@@ -368,6 +373,11 @@ def load_days(
         any_loaded = not day_runs.where(F.col("status") == LOADED).isEmpty()
         mark_after = mark0
         if any_loaded:
+            if change_feed:
+                first_loaded = day_runs.where(F.col("status") == LOADED).agg(F.min("receive_day")).first()[0]
+                loading = typed_from_checked(classified.where("_loadable"), ("receive_day",))
+                told = fact_changes(warehouse, loading, first_loaded)
+                warehouse.append_missing(FACT_CHANGES, told, "receive_day", F.trunc("receive_day", "month"))
             source = loadable_orders(classified).persist(StorageLevel.MEMORY_AND_DISK)
             source.count()
             changes = load_orders(warehouse, source)

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from akindo.functions.parsing import as_date, received_on
 from akindo.operators import history, merge, profiling, quality, reports, star, strict
+from akindo.operators.totals import SALES_TOTALS
 from akindo.plans import daily, watermarks
+from akindo.plans.change_feed import FACT_CHANGES, changes_between
+from akindo.plans.merging import keep_totals
 from akindo.schema import DEFAULT_JOB, DEFAULT_RULES, ORDER_COLUMNS, STAGING, WAREHOUSE_TABLES, OrderRules
 from akindo.sources import feed as feed_io
 from akindo.sources.warehouse import Warehouse, new_run_root
@@ -304,6 +307,29 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str, first_day: dt.date |
     return daily.load_days(spark, wh, raw_feed(spark, tables_dir), as_date(first_day), None).staging
 
 
+def replay_sales_totals(spark: SparkSession, tables_dir: str, first_day: dt.date | str = REPLAY_FROM) -> DataFrame:
+    """The sales totals kept beside the fact, after a replay from ``first_day``.
+
+    The first day brings the star schema up to date with staging; from then on
+    the totals are corrected by what changes in the fact.
+    """
+    first, wh = as_date(first_day), Warehouse.seeded_from(spark, tables_dir, "sales-totals")
+    keep_totals(wh)
+    daily.load_days(spark, wh, raw_feed(spark, tables_dir), first, first)
+    daily.load_days(spark, wh, raw_feed(spark, tables_dir), first + dt.timedelta(days=1), None)
+    return wh.read(SALES_TOTALS.name).drop("fact_version")
+
+
+def fact_change_feed(spark: SparkSession, tables_dir: str, first_day: dt.date | str = REPLAY_FROM) -> DataFrame:
+    """What each day of a replay from ``first_day`` changes in the fact, with old and new values."""
+    wh = Warehouse.seeded_from(spark, tables_dir, "fact-changes")
+    daily.load_days(spark, wh, raw_feed(spark, tables_dir), as_date(first_day), None, change_feed=True)
+    log = wh.read_log(FACT_CHANGES)
+    if log is None:
+        return changes_between(wh.read("fact_orders").limit(0), wh.read("fact_orders").limit(0).withColumn("receive_day", F.current_date()))
+    return log.drop("log_partition")
+
+
 def initial_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging built from nothing by replaying every receive day with no stored mark."""
     wh = Warehouse.empty(spark, "initial")
@@ -390,6 +416,17 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.customer_retention(read_table(spark, tables_dir, "fact_orders"))
 
 
+def customer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they ordered."""
+    return history.customer_scores(read_table(spark, tables_dir, "fact_orders"), read_table(spark, tables_dir, "dim_customer"))
+
+
+def pending_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backlog of pending orders at the end of each day."""
+    raw = raw_feed(spark, tables_dir)
+    return history.pending_backlog(raw, quality.valid_rows(raw))
+
+
 def product_sales_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.product_sales_ranking(
         read_table(spark, tables_dir, "fact_orders"), read_table(spark, tables_dir, "dim_product")
