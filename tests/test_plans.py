@@ -61,3 +61,9 @@ def test_daily_load_reads_only_its_days(spark, small_dir):
     text = plan(lines)
     assert "GreaterThanOrEqual(received_at" in text and "LessThan(received" in text
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_duplicate_lines_are_grouped_after_the_shuffle(spark, small_dir):
+    # Nearly all lines differ: grouped before it, a whole input split would fill the task's memory.
+    above, below = plan(jobs.exact_duplicate_rows(spark, small_dir)).split("Exchange hashpartitioning")
+    assert "Aggregate" in above and "Aggregate" not in below
