@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from akindo.plans import daily
 from akindo.schema import ORDER_COLUMNS, ORDER_SCHEMA, STAGING
 from akindo.sources import feed
@@ -112,3 +114,20 @@ def test_drop_names_survive_special_characters_in_the_landing_path(spark, tmp_pa
     )
     names = [r["file_name"] for r in feed.read_feed_csv(spark, str(landing)).collect()]
     assert names == ["inbound/2025/04/01/orders_s00.csv"]
+
+
+def test_appended_rows_are_computed_once(spark, tmp_path):
+    wh, computed = Warehouse(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(10).mapInArrow(counted, "id long")
+    wh.append_missing("numbers", rows.where("id < 0"), "id", F.lit("none"))
+    assert wh.read_log("numbers") is None
+    assert computed.value == 10
+    wh.append_missing("numbers", rows, "id", F.col("id") % 2)
+    assert computed.value == 20
+    assert sorted(r["id"] for r in wh.read_log("numbers").collect()) == list(range(10))
