@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from akindo.operators.totals import SALES_TOTALS, sales_totals
-from akindo.plans.change_feed import FACT_CHANGES
+from akindo.plans.change_feed import FACT_CHANGES, fact_changes
 from akindo.plans.daily import ensure_tables, load_days
 from akindo.plans.merging import keep_totals
 from akindo.sources.warehouse import Warehouse
@@ -71,3 +73,16 @@ def test_changes_and_totals_follow_the_fact(spark, tmp_path):
         (6, "A", "insert"), (6, "B", "insert"), (6, "S", "insert"), (6, "T", "after"), (6, "T", "before"),
         (7, "A", "after"), (7, "A", "before"), (7, "S", "after"), (7, "S", "before"), (9, "S", "after"), (9, "S", "before"),
     ]
+
+
+def test_changes_read_each_table_once(spark, tmp_path):
+    wh = _warehouse(spark, tmp_path)
+    wh.write("dim_customer", spark.createDataFrame([("C9", "Eve")], "customer_id string, customer_name string"))
+    line = wh.read("staging_orders").where("order_id = 'S'").withColumn("receive_day", F.lit(DAYS[0])).withColumn("quantity", F.lit(3))
+    line = spark.createDataFrame(line.collect(), line.schema)
+    told = fact_changes(wh, line, DAYS[0])
+    # Staging's S gives way to the line of the same day; U has no name of its own, but its customer has one.
+    assert sorted((r["order_id"], r["change"], r["quantity"]) for r in told.collect()) == [
+        ("S", "insert", 3), ("T", "after", 1), ("T", "before", 7), ("U", "insert", 1),
+    ]
+    assert told._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
