@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from akindo.llm import near_duplicates
 from akindo.llm.near_duplicates import connected, group_near_duplicates, keep_one_each
 
 SCHEMA = "doc_id long, text string, key int, n long, id string"
@@ -85,3 +90,20 @@ def test_chains_connect(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     got = {r.key: r.head for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {90: 90, 95: 90, 100: 90}
+
+
+def test_tasks_need_little_memory_beside_the_texts():
+    # Made-up words, 2,000 texts of about 2 kB.
+    words = np.random.default_rng(7).integers(0, 10**6, (2000, 300)).astype(str)
+    texts = pa.array([" ".join(row) for row in words])
+    ids = pa.array(range(2000), pa.int64())
+    everything = SimpleNamespace(value=b"\xff" * (near_duplicates._SLOTS // 8))
+    rows = pa.RecordBatch.from_arrays([ids, ids, ids, texts], names=["id", "mark", "slot", "text"])
+    tracemalloc.start()
+    try:
+        found = sum(batch.num_rows for batch in near_duplicates._fetched(5, everything)(iter([rows])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 2000
+    assert peak < 20e6
